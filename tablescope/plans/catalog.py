@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import columns, rows, stats
 from tablescope.plans.tables import load
+from tablescope.session import cut_lineage, output_path
 
 CATALOG = "star_catalog"
 
@@ -135,6 +136,101 @@ def catalog_summary(df: DataFrame) -> DataFrame:
     return stats.describe_measures(df, catalog_measures(df))
 
 
+def catalog_profile(
+    spark: SparkSession, folder: str, method: str = "pearson", out_dir: str | None = None
+) -> DataFrame:
+    """The statistics job: a summary row per measure, written with the correlation graph.
+
+    Writes the summary as tab-separated text and the complete undirected correlation graph
+    (a vertex per measure, an edge per pair labelled with the rounded r) as one GEXF
+    document; ``method`` chooses Pearson or Spearman correlation for the graph.
+    """
+    from tablescope.sources import delimited, gexf
+
+    target = out_dir or output_path(spark, "catalog_profile")
+    df = catalog(spark, folder)
+    measures = catalog_measures(df)
+    summary = stats.describe_measures(df, measures)
+    delimited.write_delimited(summary, f"{target}/summary", sep="\t", header=True)
+    if method == "pearson":
+        pairs = stats.pearson_pairs(df, measures, decimals=3)
+    elif method == "spearman":
+        pairs = stats.spearman_pairs(df, measures, decimals=3)
+    else:
+        raise ValueError(f"unknown correlation method {method}")
+    names = spark.createDataFrame(list(enumerate(measures)), "id BIGINT, label STRING")
+    gexf.write_gexf(
+        names,
+        pairs.select(
+            F.col("i").cast("bigint").alias("source"),
+            F.col("j").cast("bigint").alias("target"),
+            F.col("r").alias("label"),
+        ),
+        f"{target}/{method}_correlation_graph",
+        directed=False,
+        description=f"{method} correlation of the catalog measures",
+    )
+    return summary
+
+
+def correlation_spanning_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum spanning forest of the Pearson graph, each pair weighted 1 - |r|.
+
+    Pairs with an undefined r are left out, so a constant measure has no edge.
+    """
+    from tablescope.operators import paths
+
+    pairs = pearson_pairs(spark, folder).where(~F.isnan("r"))
+    weighted = pairs.select("*", (F.lit(1.0) - F.abs("r")).alias("weight"))
+    forest = paths.minimum_spanning_forest(
+        weighted.select(
+            F.col("i").cast("bigint").alias("a"), F.col("j").cast("bigint").alias("b"), "weight"
+        )
+    )
+    chosen = forest.select(F.col("a").cast("int").alias("i"), F.col("b").cast("int").alias("j"))
+    return weighted.join(chosen, ["i", "j"], "left_semi").select(
+        "i", "j", "col_a", "col_b", "r", "weight"
+    )
+
+
+def write_delimited(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The catalog as comma-separated text with a header; returns the files read back."""
+    from tablescope.sources import delimited
+
+    target = out_dir or output_path(spark, "write_delimited")
+    df = catalog(spark, folder)
+    delimited.write_delimited(df, target, sep=",", header=True)
+    return delimited.read_delimited(spark, target, df.schema, sep=",", header=True, comment=None)
+
+
+def catalog_plot_series(
+    spark: SparkSession,
+    folder: str,
+    x: str = "mass",
+    y1: tuple[str, ...] = ("temperature", "radius"),
+    y2: tuple[str, ...] = ("distance",),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The plot job: x, primary and secondary y columns, sorted by x and written as plot data.
+
+    Rows with a null or NaN x are left out.  Returns the written rows numbered 1..n along x.
+    """
+    from tablescope.sources import plotdata
+
+    target = out_dir or output_path(spark, "catalog_plot_series")
+    df = catalog(spark, folder)
+    names = [x, *y1, *y2]
+    columns.check_columns(df, names)
+    xs = F.col(f"`{x}`")
+    chosen = df.where(xs.isNotNull() & ~F.isnan(xs)).select(*[F.col(f"`{c}`") for c in names])
+    numbered = rows.with_row_index(chosen, names, offset=1, name="row_no", first=True)
+    # Rows tied on every column are interchangeable; materialise once so the written file and
+    # the returned rows carry the same numbers.
+    numbered = cut_lineage(numbered)
+    plotdata.write_plot_data(numbered, target, "row_no", x, list(y1), list(y2))
+    return numbered
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PEARSON_PAIRS_SQL = """
