@@ -1,11 +1,14 @@
-"""Connected components by min-label propagation with pointer jumping.
-
-Every vertex starts labelled with its own id.  A round takes, for each vertex, the smallest
-label among itself and its neighbours, then jumps to the label of its label, which halves
-the distance to the component's smallest id on long chains.  Labels only decrease and are
-always ids of the same component, so when no label changes every vertex holds the smallest
-id of its component.  Each round is cut from the lineage with a reliable checkpoint, so the
-plan does not grow with the rounds and a lost executor does not replay earlier rounds.
+"""Connected components by hooking every component onto its smallest neighbour.
+
+Each round, every component that still has an edge to another component points to the
+smallest component id among its neighbours.  Following those pointers ids only decrease,
+except for pairs that picked each other, whose smaller id becomes the root, so the pointers
+form trees rooted at their smallest id.  Pointer jumping takes every component to its root,
+edges are relabelled to roots, and edges inside a component disappear.  Every component
+with a neighbour merges with at least one other, so the number of components at least
+halves each round and the rounds are O(log V).  Each round is cut from the lineage by a
+reliable checkpoint, so the plan does not grow and a lost executor does not replay earlier
+rounds.
 """
 
 from __future__ import annotations
@@ -16,40 +19,72 @@ from pyspark.sql import functions as F
 from tablescope.session import cut_lineage
 
 
+def root_components(parent: DataFrame, max_jumps: int = 64) -> DataFrame:
+    """Follow ``parent(c, p)`` pointers to their roots by pointer jumping.
+
+    Each jump replaces a pointer by its pointer's pointer, halving every path, so the number
+    of jumps is logarithmic in the longest chain.  Roots point to themselves.  Every jump is
+    written to the checkpoint folder, so no step is ever recomputed through earlier ones.
+    """
+    current = cut_lineage(parent.select("c", "p"))
+    for _ in range(max_jumps):
+        up = current.select(F.col("c").alias("p"), F.col("p").alias("pp"))
+        target = F.coalesce(F.col("pp"), F.col("p"))
+        jumped = cut_lineage(
+            current.join(up, "p", "left").select(
+                "c", target.alias("p"), (target != F.col("p")).alias("moved")
+            )
+        )
+        changed = jumped.where(F.col("moved")).limit(1).count()
+        current = jumped.select("c", "p")
+        if changed == 0:
+            return current
+    raise RuntimeError(f"pointer jumping did not converge in {max_jumps} jumps")
+
+
 def connected_components(
-    vertices: DataFrame, pairs: DataFrame, max_rounds: int = 1000
+    vertices: DataFrame, pairs: DataFrame, max_rounds: int = 64
 ) -> DataFrame:
     """``(id, component)`` for every row of ``vertices(id)`` over undirected ``pairs(a, b)``.
 
     ``component`` is the smallest id reachable from the vertex, itself included, so an
     isolated vertex is its own component.
     """
-    links = (
+    links = cut_lineage(
         pairs.where(F.col("a") != F.col("b"))
-        .select("a", "b")
-        .unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        .select(F.least("a", "b").alias("ca"), F.greatest("a", "b").alias("cb"))
         .distinct()
     )
-    links = cut_lineage(links)
-    labels = cut_lineage(vertices.select("id", F.col("id").alias("label")).distinct())
+    labels = cut_lineage(vertices.select("id", F.col("id").alias("component")).distinct())
     for _ in range(max_rounds):
-        neighbour_min = (
-            links.join(labels.withColumnRenamed("id", "b"), "b")
-            .groupBy(F.col("a").alias("id"))
-            .agg(F.min("label").alias("nmin"))
+        if links.limit(1).count() == 0:
+            return labels
+        offers = links.select(F.col("ca").alias("c"), F.col("cb").alias("o")).unionByName(
+            links.select(F.col("cb").alias("c"), F.col("ca").alias("o"))
         )
-        stepped = labels.join(neighbour_min, "id", "left").select(
-            "id",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("nmin", "label")).alias("label"),
+        picks = offers.groupBy("c").agg(F.min("o").alias("o"))
+        back = picks.select(F.col("c").alias("o"), F.col("o").alias("oo"))
+        parent = picks.join(back, "o", "left").select(
+            "c",
+            F.when((F.col("oo") == F.col("c")) & (F.col("c") < F.col("o")), F.col("c"))
+            .otherwise(F.col("o"))
+            .alias("p"),
         )
-        parent = labels.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
+        roots = root_components(parent)
+        to_root = roots.select(F.col("c").alias("component"), F.col("p").alias("root"))
+        labels = cut_lineage(
+            labels.join(to_root, "component", "left").select(
+                "id", F.coalesce("root", "component").alias("component")
+            )
+        )
+        ra = roots.select(F.col("c").alias("ca"), F.col("p").alias("ra"))
+        rb = roots.select(F.col("c").alias("cb"), F.col("p").alias("rb"))
+        moved = links.join(ra, "ca", "left").join(rb, "cb", "left").select(
+            F.coalesce("ra", "ca").alias("x"), F.coalesce("rb", "cb").alias("y")
+        )
+        links = cut_lineage(
+            moved.where(F.col("x") != F.col("y"))
+            .select(F.least("x", "y").alias("ca"), F.greatest("x", "y").alias("cb"))
+            .distinct()
         )
-        jumped = cut_lineage(jumped)
-        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -9,14 +9,14 @@ cell of level l is split into 8 cells of level l + 1.
    location that holds a large share of all rows from flooding a join key.
 2. Target counts per cell are computed for every level in one grouped aggregation (partial
    aggregation collapses the coarse levels before the shuffle).
-3. Each point starts one level coarser than the finest level whose own cell holds at least
-   k + 1 targets.  Its k nearest are then inside the finer cell's diagonal, sqrt(3) * h / 2,
-   which is less than h, so they all lie in the 3 x 3 x 3 block of cells around it at the
-   start level, and anything outside the block is at least h away.
+3. Each point starts at the finest level whose own cell holds at least k + 1 targets.
 4. One equi-join of the point's 27 neighbour cells with the targets of those cells gives
    the candidates; a per-point ``row_number`` (planned as a window group limit) keeps the
-   best k by ``(distance, id)``.  A point whose k-th distance is not below h (possible only
-   with more than three coordinates) goes round again one level coarser.
+   best k by ``(distance, id)``.  The point is finished when its k-th distance is below
+   its distance to the outside of the block, since nothing outside can be nearer.  Others
+   go round again one level coarser, where (with three coordinates) they always finish:
+   their k nearest lie within the diagonal sqrt(3) * h / 2 of the finer cell, less than
+   the coarser width h.
 
 The cell size adapts to local density, so a dense blob is searched with small cells and
 sparse points with large ones; no step compares a point with more than its block.
@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescope.functions.scalars import euclidean, similarity
+from tablescope.functions.scalars import similarity
 from tablescope.session import cut_lineage
 
 MAX_LEVEL = 24
@@ -70,8 +70,8 @@ def knn(
     dst; a point never links to itself, but a copy of it is a neighbour at distance 0.
 
     With ``exact=False`` every point is searched once, at the finest level whose own cell
-    holds k + 1 targets (a block of 1/8 the volume), and keeps the best k found there: the
-    distances are exact, the neighbour sets nearly so.
+    holds k + 1 targets, and keeps the best k found there: the distances are exact, the
+    neighbour sets nearly so.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -113,10 +113,8 @@ def knn(
         .groupBy("id", "g")
         .agg(F.max("l").alias("l"))
     )
-    coarser = 1 if exact else 0
     todo = pts.join(finest, ["id", "g"], "left").select(
-        "id", "g", "p",
-        F.greatest(F.coalesce(F.col("l"), F.lit(0)) - coarser, F.lit(0)).alias("l"),
+        "id", "g", "p", F.coalesce(F.col("l"), F.lit(0)).alias("l")
     )
     todo = cut_lineage(todo)
 
@@ -125,7 +123,7 @@ def knn(
         used = [r["l"] for r in todo.select("l").distinct().collect()]
         if not used:
             break
-        near = _search(todo, targets, used, lo, top, grid, k)
+        near = _search(todo, targets, used, lo, top, grid, k, dims)
         near = cut_lineage(near)
         if not exact:
             found.append(near.select("src", "dst", "distance", "g"))
@@ -149,6 +147,15 @@ def knn(
     return edges.select("src", "dst", "distance")
 
 
+def _distance(a: Column, b: Column, dims: int) -> Column:
+    """Euclidean distance of two arrays of ``dims`` doubles, unrolled so it compiles to code."""
+    total = None
+    for i in range(dims):
+        diff = a[i] - b[i]
+        total = diff * diff if total is None else total + diff * diff
+    return F.sqrt(total)
+
+
 def _search(
     todo: DataFrame,
     targets: DataFrame,
@@ -157,8 +164,14 @@ def _search(
     top: float,
     grid: int,
     k: int,
+    dims: int,
 ) -> DataFrame:
-    """One round: candidates from the 27-cell block at each point's level, best k kept."""
+    """One round: candidates from the 27-cell block at each point's level, best k kept.
+
+    A point is finished when its k-th distance is below its margin, the distance from the
+    point to the outside of its block (at least one cell width), because every point
+    outside the block is at least that far away; at level 0 the block holds everything.
+    """
     steps = [-1, 0, 1]
     shifts = F.array(
         *[
@@ -168,11 +181,20 @@ def _search(
             for dz in (steps if grid > 2 else [0])
         ]
     )
-    src = todo.select(
-        F.col("id").alias("src"), "g", F.col("p").alias("sp"), "l",
-        *_cells(F.col("l"), lo, top, grid),
-    ).select("src", "g", "sp", "l", "cx", "cy", "cz", F.explode(shifts).alias("s")).select(
-        "src", "g", "sp", "l",
+    width = F.lit(top) / F.pow(F.lit(2.0), F.col("l").cast("double"))
+    placed = todo.select("id", "g", "p", "l", *_cells(F.col("l"), lo, top, grid))
+    gaps = []
+    for a in range(grid):
+        offset = F.col("p")[a] - F.lit(lo[a])
+        cell = F.col(_AXES[a]).cast("double")
+        gaps.append(offset - (cell - 1.0) * width)
+        gaps.append((cell + 2.0) * width - offset)
+    margin = (F.least(*gaps) if len(gaps) > 1 else gaps[0]) * F.lit(1.0 - 1e-9)
+    src = placed.select(
+        F.col("id").alias("src"), "g", F.col("p").alias("sp"), "l", "cx", "cy", "cz",
+        margin.alias("margin"), F.explode(shifts).alias("s"),
+    ).select(
+        "src", "g", "sp", "l", "margin",
         (F.col("cx") + F.col("s.dx")).alias("cx"),
         (F.col("cy") + F.col("s.dy")).alias("cy"),
         (F.col("cz") + F.col("s.dz")).alias("cz"),
@@ -181,14 +203,15 @@ def _search(
         F.col("id").alias("dst"), "g", "p", F.explode(F.array(*[F.lit(x) for x in used])).alias("l")
     ).select("dst", "g", F.col("p").alias("tp"), "l", *_cells(F.col("l"), lo, top, grid))
     pairs = src.join(dst, ["g", "l", *_AXES]).where(F.col("src") != F.col("dst"))
-    scored = pairs.select("src", "dst", "g", "l", euclidean(F.col("sp"), F.col("tp")).alias("distance"))
+    scored = pairs.select(
+        "src", "dst", "g", "l", "margin", _distance(F.col("sp"), F.col("tp"), dims).alias("distance")
+    )
     best = Window.partitionBy("src", "g").orderBy("distance", "dst")
     top_k = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    width = F.lit(top) / F.pow(F.lit(2.0), F.col("l").cast("double"))
     per_src = Window.partitionBy("src", "g")
     found = F.count(F.lit(1)).over(per_src)
     kth = F.max("distance").over(per_src)
-    finished = (F.col("l") == 0) | ((found == k) & (kth < width))
+    finished = (F.col("l") == 0) | ((found == k) & (kth < F.col("margin")))
     return top_k.select("src", "dst", "distance", "g", "l", finished.alias("finished"))
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.operators.components import root_components
 from tablescope.session import cut_lineage
 
 
@@ -66,26 +66,6 @@ def shortest_paths(
     raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
 
 
-def _root_components(parent: DataFrame, max_jumps: int = 64) -> DataFrame:
-    """Follow ``parent(c, p)`` pointers to their roots by pointer jumping.
-
-    Each jump replaces a pointer by its pointer's pointer, halving every path, so the number of
-    jumps is logarithmic in the longest chain.  Roots point to themselves.
-    """
-    current = parent.persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(max_jumps):
-        up = current.select(F.col("c").alias("p"), F.col("p").alias("pp"))
-        jumped = current.join(up, "p", "left").select(
-            "c", "p", F.coalesce("pp", "p").alias("pp")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        changed = jumped.where(F.col("p") != F.col("pp")).limit(1).count()
-        current.unpersist()
-        current = jumped.select("c", F.col("pp").alias("p"))
-        if changed == 0:
-            return current
-    raise RuntimeError(f"pointer jumping did not converge in {max_jumps} jumps")
-
-
 def minimum_spanning_forest(
     edges: DataFrame, max_rounds: int = 64
 ) -> DataFrame:
@@ -125,7 +105,7 @@ def minimum_spanning_forest(
             .otherwise(F.col("o"))
             .alias("p"),
         )
-        roots = _root_components(parent)
+        roots = root_components(parent)
         ra = roots.select(F.col("c").alias("ca"), F.col("p").alias("ra"))
         rb = roots.select(F.col("c").alias("cb"), F.col("p").alias("rb"))
         moved = live.join(ra, "ca", "left").join(rb, "cb", "left").select(
@@ -137,7 +117,6 @@ def minimum_spanning_forest(
             .groupBy("ca", "cb")
             .agg(F.min("e").alias("e"))
         )
-        roots.unpersist()
     else:
         raise RuntimeError(f"spanning forest did not converge in {max_rounds} rounds")
     spark = edges.sparkSession

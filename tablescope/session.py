@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tablescope.output.dir"
@@ -68,7 +69,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     executor does not force recomputation from the first round.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint recomputes its input once more; caching it first means the rows
+    # are computed once, kept for the write, and released.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def local_path(path: str) -> str:
