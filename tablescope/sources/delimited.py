@@ -26,6 +26,9 @@ from pyspark.sql import types as T
 from tablescope.functions.scalars import col
 
 _ROW_IN_PARTITION = (1 << 33) - 1
+# What the CSV reader returns for a quoted empty field, told apart from null and then
+# turned into the empty string.
+_EMPTY = "\u0000empty\u0000"
 
 
 def _needs_quotes(text: Column, sep: str) -> Column:
@@ -101,7 +104,8 @@ def read_delimited(
     """Read delimited files: header line, ``#`` comments, quoted fields, blanks kept.
 
     With no ``schema`` the types are inferred, which reads the data twice; a declared schema
-    reads it once and gives null where a value does not parse.
+    reads it once and gives null where a value does not parse.  An empty field is null and
+    a quoted empty field (``""``) is the empty string.
     """
     reader = spark.read.options(
         sep=sep,
@@ -112,6 +116,7 @@ def read_delimited(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         nullValue="",
+        emptyValue=_EMPTY,
         mode="PERMISSIVE",
     )
     if comment:
@@ -120,7 +125,40 @@ def read_delimited(
         reader = reader.option("inferSchema", True)
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(
+        *[
+            F.when(col(f.name) == F.lit(_EMPTY), F.lit("")).otherwise(col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def delimited_to_parquet(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    schema: T.StructType | str | None = None,
+    sep: str = "\t",
+    header: bool = True,
+    names: Sequence[str] | None = None,
+    reshape=None,
+) -> DataFrame:
+    """Convert delimited files to Parquet, replacing the target, and return the table read back.
+
+    ``names`` renames the columns of headerless files in order; ``reshape`` (a function of a
+    DataFrame, such as a nesting by :func:`tablescope.operators.columns.nest_columns`) is
+    applied before writing.
+    """
+    df = read_delimited(spark, source, schema, sep=sep, header=header)
+    if names is not None:
+        df = df.toDF(*names)
+    if reshape is not None:
+        df = reshape(df)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # ---------------------------------------------------------------- lines arriving as rows

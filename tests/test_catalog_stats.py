@@ -44,3 +44,63 @@ def test_describe_skips_non_finite_values(spark):
     one = spark.createDataFrame([(5.0,)], "v double")
     (r1,) = stats.describe_measures(one, ["v"]).collect()
     assert r1["stddev"] is None
+
+
+def test_spearman_matches_average_rank_sql(spark, sf001):
+    measures = ["mass", "metallicity", "distance", "vsini"]
+    df = catalog.catalog(spark, sf001)
+    got = {(r.col_a, r.col_b): r.r for r in stats.spearman_pairs(df, measures).collect()}
+    kept = " AND ".join(f"isfinite({m})" for m in measures)
+    ranks = ", ".join(f"rank() OVER (ORDER BY {m}) + (count(*) OVER (PARTITION BY {m}) - 1) / 2.0 AS {m}" for m in measures)
+    con = duck(sf001)
+    for a, b in [("mass", "metallicity"), ("mass", "distance"), ("metallicity", "distance")]:
+        (r,) = con.sql(f"WITH k AS (SELECT * FROM star_catalog WHERE {kept}), rk AS (SELECT {ranks} FROM k) "
+                       f"SELECT round_even(corr({a}, {b}), 3) FROM rk").fetchall()[0]
+        assert abs(got[(a, b)] - r) <= 0.0011
+    assert all(v != v for k, v in got.items() if "vsini" in k)
+
+
+def test_correlation_spanning_tree_is_kruskal(spark, sf001):
+    pairs = [r for r in catalog.pearson_pairs(spark, sf001).collect() if r.r == r.r]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    want = []
+    for p in sorted(pairs, key=lambda p: (1.0 - abs(p.r), p.i, p.j)):
+        a, b = find(p.i), find(p.j)
+        if a != b:
+            parent[a] = b
+            want.append((p.i, p.j))
+    got = catalog.correlation_spanning_tree(spark, sf001).collect()
+    assert sorted((r.i, r.j) for r in got) == sorted(want)
+    assert all(r.col_a != "vsini" and r.col_b != "vsini" for r in got)
+
+
+def test_profile_writes_summary_and_graph(spark, sf001, tmp_path):
+    import glob
+    import os
+    import xml.etree.ElementTree as ET
+
+    out = str(tmp_path / "profile")
+    summary = catalog.catalog_profile(spark, sf001, out_dir=out)
+    assert summary.count() == 15
+    text = spark.read.option("header", True).option("sep", "\t").csv(f"{out}/summary")
+    assert text.count() == 15
+    doc = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(out, "pearson_correlation_graph", "part-*"))))
+    root = ET.fromstring(doc)
+    ns = {"g": "http://gexf.net/1.2"}
+    assert len(root.findall(".//g:edge", ns)) == 105 and len(root.findall(".//g:node", ns)) == 15
+
+
+def test_plot_series_rows_follow_x(spark, sf001, tmp_path):
+    out = str(tmp_path / "plot")
+    got = catalog.catalog_plot_series(spark, sf001, out_dir=out).orderBy("row_no").collect()
+    xs = [r.mass for r in got]
+    assert xs == sorted(xs) and [r.row_no for r in got] == list(range(1, len(got) + 1))
+    lines = spark.read.text(out).collect()
+    assert sum(1 for r in lines if not r.value.startswith("#")) == len(got)

@@ -18,7 +18,7 @@ def test_index_does_not_depend_on_partitioning(spark, sf001):
     seven = rows.with_row_index(df.repartition(7)).collect()
     by_id = attrgetter("id")
     assert [r.id for r in sorted(one, key=by_id)] == list(range(1, len(one) + 1))
-    assert [tuple(r) for r in sorted(one, key=by_id)] == [tuple(r) for r in sorted(seven, key=by_id)]
+    assert [repr(tuple(r)) for r in sorted(one, key=by_id)] == [repr(tuple(r)) for r in sorted(seven, key=by_id)]
 
 
 def test_index_order_matches_sql(spark, sf001):
