@@ -1,0 +1,23 @@
+"""Parquet tables: the storage format every job reads and writes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a Parquet directory; a missing path raises instead of giving an empty result."""
+    return spark.read.parquet(path)
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet, replacing the target; ``partition_by`` gives directory partitions.
+
+    Overwriting is not atomic: readers of ``path`` during the write may see it empty.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
