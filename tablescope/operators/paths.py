@@ -23,16 +23,22 @@ def shortest_paths(
     vertices that improved last round) converges to it.  Weights must be non-negative.
     Several origins may be given when they lie in disjoint graphs.
     """
-    best = origins.select(
-        "vertex_id",
-        F.struct(
-            F.lit(0.0).alias("d"), F.lit(0).alias("h"), F.array().cast("array<bigint>").alias("p")
-        ).alias("s"),
+    start = F.struct(
+        F.lit(0.0).alias("d"), F.lit(0).alias("h"), F.array().cast("array<bigint>").alias("p")
+    )
+    best = cut_lineage(
+        origins.select("vertex_id", start.alias("s"), F.lit(True).alias("changed"))
     )
-    best = cut_lineage(best)
-    frontier = best
     links = edges.select("src", "dst", F.col("weight").cast("double").alias("w"))
     for _ in range(max_rounds):
+        frontier = best.where(F.col("changed"))
+        if frontier.limit(1).count() == 0:
+            return best.select(
+                "vertex_id",
+                F.col("s.d").alias("distance"),
+                F.col("s.h").alias("hops"),
+                F.col("s.p").alias("path"),
+            )
         offers = (
             frontier.join(links, frontier["vertex_id"] == links["src"])
             .select(
@@ -41,28 +47,19 @@ def shortest_paths(
                     (F.col("s.d") + F.col("w")).alias("d"),
                     (F.col("s.h") + 1).alias("h"),
                     F.concat(F.col("s.p"), F.array(F.col("src"))).alias("p"),
-                ).alias("s"),
+                ).alias("offer"),
             )
             .groupBy("vertex_id")
-            .agg(F.min("s").alias("s"))
+            .agg(F.min("offer").alias("offer"))
         )
-        improved = (
-            offers.join(best.withColumnRenamed("s", "old"), "vertex_id", "left")
-            .where(F.col("old").isNull() | (F.col("s") < F.col("old")))
-            .select("vertex_id", "s")
-        )
-        improved = cut_lineage(improved)
-        if improved.limit(1).count() == 0:
-            return best.select(
+        better = F.col("offer").isNotNull() & (F.col("s").isNull() | (F.col("offer") < F.col("s")))
+        best = cut_lineage(
+            best.join(offers, "vertex_id", "full").select(
                 "vertex_id",
-                F.col("s.d").alias("distance"),
-                F.col("s.h").alias("hops"),
-                F.col("s.p").alias("path"),
+                F.when(better, F.col("offer")).otherwise(F.col("s")).alias("s"),
+                better.alias("changed"),
             )
-        best = cut_lineage(
-            best.join(improved.select("vertex_id"), "vertex_id", "left_anti").unionByName(improved)
         )
-        frontier = improved
     raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
 
 
@@ -97,7 +94,7 @@ def minimum_spanning_forest(
             "c", F.col("pick.e").alias("e"), F.col("pick.o").alias("o")
         )
         picks = cut_lineage(picks)
-        kept.append(cut_lineage(picks.select("e").distinct()))
+        kept.append(picks.select("e").distinct())
         back = picks.select(F.col("c").alias("o"), F.col("o").alias("oo"))
         parent = picks.join(back, "o", "left").select(
             "c",

@@ -231,7 +231,7 @@ def catalog_plot_series(
     return numbered
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 PEARSON_PAIRS_SQL = """
 WITH kept AS (

@@ -82,7 +82,7 @@ def catalog_kmeans(
     return assigned.select("star_name", *cols, "cluster_id")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 _NEAREST_GIVEN = """
 d AS (

@@ -146,7 +146,7 @@ def greedy_walks(spark: SparkSession, folder: str) -> DataFrame:
     return paths.greedy_walks(graph.first_vertex(vertices), usable)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 VALID_EDGES_SQL = """
 SELECT e.graph_id, e.src, e.dst, e.weight, e.relation

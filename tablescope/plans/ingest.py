@@ -201,6 +201,6 @@ def list_jdbc_tables(spark: SparkSession, folder: str, schema: str = "survey") -
     return jdbc.tables_of_schema(load(spark, folder, "db_tables"), schema)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 LIST_JDBC_TABLES_SQL = "SELECT table_name FROM db_tables WHERE table_schema = 'survey'"

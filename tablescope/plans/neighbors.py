@@ -143,7 +143,7 @@ def catalog_knn_export(
     return result
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 _VALID_SKY_POINTS = """
 pts AS (

@@ -11,7 +11,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tablescope.output.dir"
@@ -63,18 +62,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return a plan that reads it.
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and return a plan that reads it.
 
     Used by iterative operators so plans do not grow with the number of rounds and a lost
-    executor does not force recomputation from the first round.
+    executor does not force recomputation from the first round.  A written table is used
+    rather than ``DataFrame.checkpoint``: the planner sizes a checkpoint from the plan that
+    produced it, so over many rounds of self-joins its size estimate compounds, while a
+    table is sized by its files.
     """
-    checkpoint_dir(df.sparkSession)
-    # Writing a checkpoint recomputes its input once more; caching it first means the rows
-    # are computed once, kept for the write, and released.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
