@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.session import cut_lineage
+from tablescope.session import cut_lineage, cut_lineage_counting
 
 
 def root_components(parent: DataFrame, max_jumps: int = 64) -> DataFrame:
@@ -30,12 +30,12 @@ def root_components(parent: DataFrame, max_jumps: int = 64) -> DataFrame:
     for _ in range(max_jumps):
         up = current.select(F.col("c").alias("p"), F.col("p").alias("pp"))
         target = F.coalesce(F.col("pp"), F.col("p"))
-        jumped = cut_lineage(
+        jumped, changed = cut_lineage_counting(
             current.join(up, "p", "left").select(
                 "c", target.alias("p"), (target != F.col("p")).alias("moved")
-            )
+            ),
+            F.col("moved"),
         )
-        changed = jumped.where(F.col("moved")).limit(1).count()
         current = jumped.select("c", "p")
         if changed == 0:
             return current
@@ -50,14 +50,15 @@ def connected_components(
     ``component`` is the smallest id reachable from the vertex, itself included, so an
     isolated vertex is its own component.
     """
-    links = cut_lineage(
+    links, remaining = cut_lineage_counting(
         pairs.where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("ca"), F.greatest("a", "b").alias("cb"))
-        .distinct()
+        .distinct(),
+        F.lit(True),
     )
     labels = cut_lineage(vertices.select("id", F.col("id").alias("component")).distinct())
     for _ in range(max_rounds):
-        if links.limit(1).count() == 0:
+        if remaining == 0:
             return labels
         offers = links.select(F.col("ca").alias("c"), F.col("cb").alias("o")).unionByName(
             links.select(F.col("cb").alias("c"), F.col("ca").alias("o"))
@@ -82,9 +83,10 @@ def connected_components(
         moved = links.join(ra, "ca", "left").join(rb, "cb", "left").select(
             F.coalesce("ra", "ca").alias("x"), F.coalesce("rb", "cb").alias("y")
         )
-        links = cut_lineage(
+        links, remaining = cut_lineage_counting(
             moved.where(F.col("x") != F.col("y"))
             .select(F.least("x", "y").alias("ca"), F.greatest("x", "y").alias("cb"))
-            .distinct()
+            .distinct(),
+            F.lit(True),
         )
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.operators.components import root_components
-from tablescope.session import cut_lineage
+from tablescope.session import cut_lineage, cut_lineage_counting
 
 
 def shortest_paths(
@@ -26,13 +26,14 @@ def shortest_paths(
     start = F.struct(
         F.lit(0.0).alias("d"), F.lit(0).alias("h"), F.array().cast("array<bigint>").alias("p")
     )
-    best = cut_lineage(
-        origins.select("vertex_id", start.alias("s"), F.lit(True).alias("changed"))
+    best, changed = cut_lineage_counting(
+        origins.select("vertex_id", start.alias("s"), F.lit(True).alias("changed")),
+        F.lit(True),
     )
     links = edges.select("src", "dst", F.col("weight").cast("double").alias("w"))
     for _ in range(max_rounds):
         frontier = best.where(F.col("changed"))
-        if frontier.limit(1).count() == 0:
+        if changed == 0:
             return best.select(
                 "vertex_id",
                 F.col("s.d").alias("distance"),
@@ -53,12 +54,13 @@ def shortest_paths(
             .agg(F.min("offer").alias("offer"))
         )
         better = F.col("offer").isNotNull() & (F.col("s").isNull() | (F.col("offer") < F.col("s")))
-        best = cut_lineage(
+        best, changed = cut_lineage_counting(
             best.join(offers, "vertex_id", "full").select(
                 "vertex_id",
                 F.when(better, F.col("offer")).otherwise(F.col("s")).alias("s"),
                 better.alias("changed"),
-            )
+            ),
+            F.col("changed"),
         )
     raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
 
@@ -82,10 +84,12 @@ def minimum_spanning_forest(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "weight"
     )
     live = pairs.groupBy("a", "b").agg(F.min(rank).alias("e"))
-    live = cut_lineage(live.select(F.col("a").alias("ca"), F.col("b").alias("cb"), "e"))
+    live, remaining = cut_lineage_counting(
+        live.select(F.col("a").alias("ca"), F.col("b").alias("cb"), "e"), F.lit(True)
+    )
     kept: list[DataFrame] = []
     for _ in range(max_rounds):
-        if live.limit(1).count() == 0:
+        if remaining == 0:
             break
         offers = live.select(F.col("ca").alias("c"), F.col("cb").alias("o"), "e").unionByName(
             live.select(F.col("cb").alias("c"), F.col("ca").alias("o"), "e")
@@ -108,11 +112,12 @@ def minimum_spanning_forest(
         moved = live.join(ra, "ca", "left").join(rb, "cb", "left").select(
             F.coalesce("ra", "ca").alias("x"), F.coalesce("rb", "cb").alias("y"), "e"
         )
-        live = cut_lineage(
+        live, remaining = cut_lineage_counting(
             moved.where(F.col("x") != F.col("y"))
             .select(F.least("x", "y").alias("ca"), F.greatest("x", "y").alias("cb"), "e")
             .groupBy("ca", "cb")
-            .agg(F.min("e").alias("e"))
+            .agg(F.min("e").alias("e")),
+            F.lit(True),
         )
     else:
         raise RuntimeError(f"spanning forest did not converge in {max_rounds} rounds")

@@ -11,7 +11,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "tablescope.output.dir"
 
@@ -76,6 +77,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def cut_lineage_counting(df: DataFrame, flag: Column) -> tuple[DataFrame, int]:
+    """:func:`cut_lineage`, also counting the rows where ``flag`` holds.
+
+    The count is observed while the table is written, so it costs no extra pass.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    seen = Observation()
+    df.observe(seen, F.count(F.when(flag, F.lit(1))).alias("n")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(seen.get["n"])
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can open a path on a local file system."""
     if path.startswith("file:"):
