@@ -103,7 +103,7 @@ def knn(
         "g", "l", *_AXES
     ).agg(F.count(F.lit(1)).alias("n"))
 
-    # 3. start level: one coarser than the finest level whose own cell holds k + 1 targets.
+    # 3. start level: the finest level whose own cell holds k + 1 targets.
     own = pts.select("id", "g", "p", levels).select(
         "id", "g", "l", *_cells(F.col("l"), lo, top, grid)
     )

@@ -268,3 +268,36 @@ SELECT CAST(p.i AS INTEGER) AS i, CAST(p.j AS INTEGER) AS j, na.name AS col_a, n
             ELSE round_even(greatest(-1.0, least(1.0, p.r)), 3) + 0.0 END AS r
 FROM pairs p JOIN names na ON na.pos = p.i JOIN names nb ON nb.pos = p.j
 """
+
+_ALL_COLUMNS_ORDER = """star_name ASC NULLS FIRST, spectral_class ASC NULLS FIRST, mass ASC NULLS FIRST,
+  metallicity ASC NULLS FIRST, logg ASC NULLS FIRST, spectral_type ASC NULLS FIRST,
+  distance ASC NULLS FIRST, temperature ASC NULLS FIRST, radius ASC NULLS FIRST,
+  vsini ASC NULLS FIRST, spectral_index_01 ASC NULLS FIRST, spectral_index_02 ASC NULLS FIRST,
+  spectral_index_03 ASC NULLS FIRST, spectral_index_04 ASC NULLS FIRST,
+  spectral_index_05 ASC NULLS FIRST, spectral_index_06 ASC NULLS FIRST, n_obs ASC NULLS FIRST,
+  added_on ASC NULLS FIRST"""
+
+WITH_ROW_INDEX_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_ALL_COLUMNS_ORDER}) AS id, * FROM star_catalog
+"""
+
+DROP_FIRST_ROWS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (ORDER BY {_ALL_COLUMNS_ORDER}) AS rn FROM star_catalog
+) WHERE rn > 100
+"""
+
+REPEATED_NAMES_SQL = """
+WITH per_row AS (SELECT *, count(*) AS copies FROM star_catalog GROUP BY ALL)
+SELECT star_name, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM per_row GROUP BY star_name HAVING sum(copies) > 1
+"""
+
+SELECT_MEASURES_SQL = """
+SELECT star_name, mass, metallicity, logg, spectral_type, distance, temperature, radius, vsini,
+       spectral_index_01, spectral_index_02, spectral_index_03, spectral_index_04,
+       spectral_index_05, spectral_index_06, CAST(n_obs AS DOUBLE) AS n_obs
+FROM star_catalog
+"""
+
+MOVE_LAST_FIRST_SQL = "SELECT added_on, * EXCLUDE (added_on) FROM star_catalog"

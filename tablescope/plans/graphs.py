@@ -218,3 +218,30 @@ SELECT g.vertex_id, g.graph_id, min(reach.r) AS component
 FROM graph_vertices g JOIN reach ON reach.vertex_id = g.vertex_id
 GROUP BY g.vertex_id, g.graph_id
 """
+
+GRAPH_COMPONENT_SIZES_SQL = f"""
+WITH cc AS ({CONNECTED_COMPONENTS_SQL}),
+v AS (SELECT graph_id, component, count(*) AS vertices FROM cc GROUP BY graph_id, component),
+e AS (
+  SELECT cc.component, count(*) AS edges
+  FROM ({VALID_EDGES_SQL}) ve JOIN cc ON cc.vertex_id = ve.src
+  GROUP BY cc.component
+)
+SELECT v.graph_id, v.component, v.vertices, CAST(coalesce(e.edges, 0) AS BIGINT) AS edges
+FROM v LEFT JOIN e ON e.component = v.component
+"""
+
+MERGE_GRAPHS_SQL = f"""
+WITH labels AS (
+  SELECT label, row_number() OVER (ORDER BY label) - 1 AS id
+  FROM (SELECT DISTINCT label FROM graph_vertices WHERE label IS NOT NULL)
+),
+ve AS ({VALID_EDGES_SQL})
+SELECT ve.graph_id, ls.id AS src, ld.id AS dst, s.label AS src_label, d.label AS dst_label,
+       ve.relation
+FROM ve
+JOIN graph_vertices s ON s.vertex_id = ve.src
+JOIN graph_vertices d ON d.vertex_id = ve.dst
+JOIN labels ls ON ls.label = s.label
+JOIN labels ld ON ld.label = d.label
+"""
