@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.scalars import col
 from tablescope.operators.columns import check_columns, select_checked
+from tablescope.session import cut_lineage
 
 _PID = "__ts_partition"
 _POS = "__ts_position"
@@ -49,13 +50,16 @@ def with_row_index(
     if name in cols:
         raise ValueError(f"column {name} already exists")
     ordered = df.orderBy(*order_columns(df, order_by))
-    tagged = ordered.select(
-        F.spark_partition_id().alias(_PID),
-        F.monotonically_increasing_id().alias(_POS),
-        *[col(c) for c in cols],
+    # Range boundaries come from a sample, so the sorted and tagged rows are written once and
+    # both the counts and the numbering read that one table.
+    tagged = cut_lineage(
+        ordered.select(
+            F.spark_partition_id().alias(_PID),
+            F.monotonically_increasing_id().alias(_POS),
+            *[col(c) for c in cols],
+        )
     )
-    # One row per partition: how many rows it holds and where its ids start.  Both branches
-    # read the same range-partitioned shuffle, so the counts match the rows being numbered.
+    # One row per partition: how many rows it holds and where its ids start.
     counts = tagged.groupBy(_PID).agg(
         F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__base")
     )
