@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import decontamination, jaccard, language, pages, pieces, private_data, quality, sharding
+from tablescope.llm import decontamination, jaccard, language, pages, pieces, private_data, quality, repeats, sharding
 from tablescope.plans.tables import load
 
 SHARDS = 24
@@ -101,3 +101,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return jaccard.similar_groups(load(spark, folder, "documents"), width=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses if all strings of 400 bytes that occur again are removed."""
+    lengths = F.transform("spans", lambda s: s["end"] - s["start"])
+    return repeats.remove_repeats(load(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
