@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import decontamination, jaccard, language, pages, pieces, private_data, quality, repeats, sharding
+from tablescope.llm import decontamination, graph_search, jaccard, language, pages, pieces, private_data, quality, repeats, sharding
 from tablescope.plans.tables import load
+from tablescope.session import cut_lineage
 
 SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -113,3 +114,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every vector whose id is divisible by 20."""
+    vectors = cut_lineage(graph_search.usable_vectors(load(spark, folder, "embeddings"), "vec_id", "embedding"))
+    index = cut_lineage(graph_search.build_index(vectors))
+    return graph_search.search_index(index, vectors.where(F.col("id") % 20 == 0), k=20)
