@@ -88,6 +88,7 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self.leave(0)
+        self.flush()
 
     def flush(self) -> None:
         """End the current block: its white space becomes single blanks."""
