@@ -120,15 +120,19 @@ def _join_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(places) if size <= BROADCAST_BYTES else places, "doc", how)
 
 
-def _packed(rows: DataFrame, *columns: str) -> DataFrame:
-    """``(doc, places)``: all rows of a document as little-endian 64-bit numbers, one after another."""
+def _packed(rows: DataFrame, *columns: str, merge: bool = False) -> DataFrame:
+    """``(doc, places)``: all rows of a document as little-endian 64-bit numbers, one after another.
+
+    With ``merge`` the rows are spans, and only the maximal runs that they cover are packed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch.column("places")
             fields = [f.to_numpy(zero_copy_only=False) for f in places.values.flatten()]
             table, bounds = np.stack(fields, 1).astype(np.int64), places.offsets.to_numpy()
-            packed = [table[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            parts = [table[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            packed = [(merge_spans(p) if merge else p).tobytes() for p in parts]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(packed, pa.binary())], ["doc", "places"])
 
     gathered = rows.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("places"))
@@ -270,7 +274,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     own and so repeat each other.  Other columns are not read.
     """
     keyed = _with_key(docs)
-    places = _packed(find_repeats(keyed, length, length // 2), "start", "end")
+    places = _packed(find_repeats(keyed, length, length // 2), "start", "end", merge=True)
     span = pa.struct([pa.field("start", pa.int64()), pa.field("end", pa.int64())])
     out = T.StructType(
         [
@@ -288,7 +292,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 data, bounds = string_buffers(part.column("text"))
                 raw, spans, kept = memoryview(data.tobytes()), [], []
                 for a, b, packed in zip(bounds[:-1].tolist(), bounds[1:].tolist(), part.column("places"), strict=True):
-                    runs = merge_spans(packed.as_py())
+                    runs = np.frombuffer(packed.as_py() or b"", np.int64).reshape(-1, 2).tolist()
                     spans.append([{"start": x, "end": y} for x, y in runs])
                     edges = [0, *(v for run in runs for v in run), b - a]
                     kept.append(b"".join(raw[a + x : a + y] for x, y in zip(edges[::2], edges[1::2], strict=True)))
@@ -303,12 +307,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return _join_places(keyed, places, "left").select("doc_id", "text", "places").mapInArrow(cut, out)
 
 
-def merge_spans(packed: bytes | None) -> list[tuple[int, int]]:
-    """Maximal runs covered by the packed (start, end) pairs."""
-    if not packed:
-        return []
-    spans = np.frombuffer(packed, np.int64).reshape(-1, 2)
+def merge_spans(spans: np.ndarray) -> np.ndarray:
+    """Maximal runs covered by rows of (start, end), in order."""
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
     reach = np.maximum.accumulate(spans[:, 1])
     new = np.flatnonzero(np.append(True, spans[1:, 0] > reach[:-1]))
-    return list(zip(spans[new, 0].tolist(), reach[np.append(new[1:], len(spans)) - 1].tolist(), strict=True))
+    return np.column_stack([spans[new, 0], reach[np.append(new[1:], len(spans)) - 1]])
