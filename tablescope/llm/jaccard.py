@@ -51,7 +51,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     for i in range(width):
         there = place + i < count[row]
         part = np.zeros_like(words)
-        part[: len(words) - i] = words[i:]
+        part[: max(len(words) - i, 0)] = words[i:]
         hashes = np.where(there, mix(hashes * _STEP + part + np.uint64(i + 1)), hashes)
     kept = (place + width <= count[row]) | (place == 0)
     hashes, row = hashes[kept], row[kept]
@@ -80,7 +80,8 @@ def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set's parts, in its own size band and in that of larger partners.
 
     Parts with fewer than two shingles say little.  A set with at most ``spare`` of them leaves
-    them out, since it shares more parts than that with any partner.
+    them out, since it shares more parts than that with any partner; otherwise it leaves out
+    its empty parts, if those are at most ``spare``.
     """
     n, out = len(hashes), []
     total = np.zeros(n + 1, np.uint64)
@@ -94,8 +95,11 @@ def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
         edges = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
         own = total[edges[1:]] - total[edges[:-1]]
         own = mix(own + (np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32)) * _STEP)
-        weak = np.diff(edges) < 2
-        out.append(own[~weak] if weak.sum() <= spare else own)
+        held = np.diff(edges)
+        for least in (2, 1, 0):
+            if (held < least).sum() <= spare:
+                out.append(own[held >= least])
+                break
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
@@ -171,10 +175,11 @@ def shared_parts(sets: DataFrame) -> DataFrame:
             pairs = np.stack([signatures[kept].view(np.int64), nodes[kept]], 1)[order]
             own, starts = np.unique(bucket[order], return_index=True)
             packed = [p.tobytes() for p in np.split(pairs, starts[1:])] if len(own) else []
-            # Edges travel as pairs of their own kind, in buckets below 0.
+            # Edges found here travel in a bucket of their own, below 0.
             packed.append(np.stack([a, b], 1).tobytes())
+            edges = -1 - int(signatures[0] >> np.uint64(2))
             return pa.RecordBatch.from_arrays(
-                [pa.array([*own.tolist(), -1], pa.int64()), pa.array(packed, pa.binary())], ["bucket", "pairs"]
+                [pa.array([*own.tolist(), edges], pa.int64()), pa.array(packed, pa.binary())], ["bucket", "pairs"]
             )
 
         rows: list[tuple[int, bytes]] = []
@@ -190,22 +195,13 @@ def shared_parts(sets: DataFrame) -> DataFrame:
             yield passed(rows)
 
     def connect(table: pa.Table) -> pa.Table:
-        pairs = np.frombuffer(b"".join(table.column("pairs").to_pylist()), np.int64).reshape(-1, 2)
-        _, a, b = _same_part(pairs[:, 0], pairs[:, 1])
+        a, b = np.frombuffer(b"".join(table.column("pairs").to_pylist()), np.int64).reshape(-1, 2).T
+        if table.column("bucket")[0].as_py() >= 0:
+            _, a, b = _same_part(a, b)
         return pa.table({"a": a, "b": b})
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column("pairs"):
-                pairs = np.frombuffer(packed.as_py(), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    combined = cut_lineage(
-        sets.where(F.octet_length("parts") > 0).select("node", "parts").mapInArrow(combine, "bucket long, pairs binary")
-    )
-    across = combined.where("bucket >= 0").groupBy("bucket").applyInArrow(connect, "a long, b long")
-    within = combined.where("bucket < 0").select("pairs").mapInArrow(unpack, "a long, b long")
-    return across.unionByName(within).distinct()
+    combined = sets.where(F.octet_length("parts") > 0).select("node", "parts").mapInArrow(combine, "bucket long, pairs binary")
+    return combined.groupBy("bucket").applyInArrow(connect, "a long, b long").distinct()
 
 
 def links_in_tile(
@@ -289,31 +285,32 @@ def find_links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> Da
                 own = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("cluster"), part.column("node"), _signed(np.array([_node(s) for s in own])),
+                        part.column("cluster"), part.column("blocks"), part.column("node"), _signed(np.array([_node(s) for s in own])),
                         pa.array([s.tobytes() for s in own], pa.binary()),
                     ],
-                    ["cluster", "node", "digest", "shingles"],
+                    ["cluster", "blocks", "node", "digest", "shingles"],
                 )
 
     blocks = wanted.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    placed = join_found(docs.select("doc_id", "text"), cut_lineage(wanted.select("doc_id", "node", "cluster")), "doc_id")
-    members = cut_lineage(
-        placed.select("cluster", "node", "text")
-        .mapInArrow(run, "cluster long, node long, digest long, shingles binary")
-        .where("node = digest")  # a repeated id can carry other texts
-        .dropDuplicates(["node"])
-        .join(blocks, "cluster")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .drop("digest")
-    )
-    one = members.where("blocks = 1").select(
+    wanted = cut_lineage(wanted.join(blocks, "cluster").select("doc_id", "node", "cluster", "blocks"))
+
+    def members(chosen: DataFrame) -> DataFrame:
+        placed = join_found(docs.select("doc_id", "text"), chosen, "doc_id")
+        return (
+            placed.select("cluster", "blocks", "node", "text")
+            .mapInArrow(run, "cluster long, blocks long, node long, digest long, shingles binary")
+            .where("node = digest")  # a repeated id can carry other texts
+            .drop("digest")
+        )
+
+    one = members(wanted.where("blocks = 1")).select(
         _tile("cluster"), "node", F.col("node").alias("known"), F.lit(True).alias("probe"), "shingles"
     )
-    links = _tile_links(one, percent)
-    split = members.where("blocks > 1")
-    if split.isEmpty():
+    links, large = _tile_links(one, percent), wanted.where("blocks > 1")
+    if large.isEmpty():
         return links
-    return links.unionByName(_links_across_blocks(split, percent))
+    split = members(large).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    return links.unionByName(_links_across_blocks(cut_lineage(split), percent))
 
 
 def _links_across_blocks(members: DataFrame, percent: int) -> DataFrame:
