@@ -26,8 +26,11 @@ from pyspark.sql import types as T
 
 BLANK = "▁"
 #: Segments remembered per task, and the longest one worth remembering.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 REMEMBERED_CHARS = 48
+#: Segments of up to so many characters keep their agenda as a list in text order.
+SHORT_CHARS = 40
+_NEVER = float("inf")
 
 
 class PieceCodec:
@@ -62,6 +65,34 @@ class PieceCodec:
 
     def merge(self, segment: str) -> tuple[int, ...]:
         """The ids of one segment, by merging the best pair on the agenda until none is left."""
+        symbols = self.merge_short(segment) if len(segment) <= SHORT_CHARS else self.merge_long(segment)
+        ids: list[int] = []
+        for symbol in symbols:
+            found = self.id_of.get(symbol)
+            if found is not None:
+                ids.append(found)
+            elif self.byte_id:
+                ids.extend(self.byte_id[b] for b in symbol.encode("utf-8"))
+            else:
+                ids.append(self.unknown)
+        return tuple(ids)
+
+    def merge_short(self, segment: str) -> list[str]:
+        """The merged symbols; finding the best of a few pairs is quicker without a heap."""
+        symbols, rank = list(segment), self.rank.get
+        agenda = [rank(a + b, _NEVER) for a, b in zip(segment, segment[1:], strict=False)]
+        while agenda and (best := min(agenda)) != _NEVER:
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(symbols[i] + symbols[i + 1], _NEVER)
+            if i:
+                agenda[i - 1] = rank(symbols[i - 1] + symbols[i], _NEVER)
+        return symbols
+
+    def merge_long(self, segment: str) -> list[str]:
+        """The merged symbols, with the agenda on a heap."""
         symbols: list[str | None] = list(segment)
         rank, n = self.rank, len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -88,18 +119,7 @@ class PieceCodec:
                 wider = symbols[previous] + joined
                 if wider in rank:
                     heapq.heappush(agenda, (rank[wider], previous, left, wider))
-        ids: list[int] = []
-        for symbol in symbols:
-            if symbol is None:
-                continue
-            found = self.id_of.get(symbol)
-            if found is not None:
-                ids.append(found)
-            elif self.byte_id:
-                ids.extend(self.byte_id[b] for b in symbol.encode("utf-8"))
-            else:
-                ids.append(self.unknown)
-        return tuple(ids)
+        return [symbol for symbol in symbols if symbol is not None]
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[list[tuple[int, ...]]]:
         """For every text, the ids of its segments in order; new segments are checked."""
