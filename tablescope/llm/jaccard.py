@@ -72,7 +72,7 @@ def band_parts(size: int, percent: int) -> tuple[int, int]:
     differ = 2 * size * (100 - percent) // (100 + percent)
     if differ == 0:
         return 0, 0
-    spare = 2 + (differ * (100 - percent)) // 100
+    spare = 2 + (differ * (100 - percent)) // 250
     return differ + 1 + spare, spare
 
 
@@ -114,24 +114,19 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.uint64).view(np.int64))
 
 
-def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, n, node, parts)``: set size, a digest that equal sets share, part signatures."""
-    out = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n long, node long, parts binary")])
+def describe_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, n, node)``: the size of a document's set and a digest that equal sets share."""
+    out = T.StructType(
+        [docs.schema["doc_id"], T.StructField("n", T.LongType()), T.StructField("node", T.LongType())]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in row_runs(batch.column("text")):
                 hashes, bounds = shingle_sets(data, offsets, width)
-                nodes, parts = np.zeros(len(bounds) - 1, np.uint64), []
-                for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    own = hashes[a:b]
-                    nodes[i] = _node(own)
-                    parts.append(part_signatures(own, percent).tobytes())
+                nodes = np.array([_node(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(first, len(nodes)),
-                        pa.array(np.diff(bounds)), _signed(nodes), pa.array(parts, pa.binary()),
-                    ],
+                    [batch.column("doc_id").slice(first, len(nodes)), pa.array(np.diff(bounds)), _signed(nodes)],
                     out.names,
                 )
 
@@ -157,18 +152,18 @@ def _same_part(signatures: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, n
     return order[first], edges[:, 0], edges[:, 1]
 
 
-def shared_parts(sets: DataFrame) -> DataFrame:
+def shared_parts(docs: DataFrame, shingles: int, width: int, percent: int) -> DataFrame:
     """``(a, b)`` edges that connect all nodes with an equal part.
 
     Every task connects its own nodes first and passes on one node for each signature.
+    ``shingles`` is the size of all sets together.
     """
-    total = sets.agg(F.sum(F.octet_length("parts") / 8)).first()[0] or 0
-    buckets = max(1, int(total // BUCKET_SIGNATURES))
+    buckets = max(1, 2 * shingles * (100 - percent) // 100 // BUCKET_SIGNATURES)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def passed(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-            signatures = np.frombuffer(b"".join(p for _, p in rows), np.uint64)
-            nodes = np.repeat(np.array([n for n, _ in rows], np.int64), [len(p) // 8 for _, p in rows])
+        def passed(rows: list[tuple[np.uint64, np.ndarray]]) -> pa.RecordBatch:
+            signatures = np.concatenate([p for _, p in rows])
+            nodes = np.repeat(np.array([n for n, _ in rows]).view(np.int64), [len(p) for _, p in rows])
             kept, a, b = _same_part(signatures, nodes)
             bucket = (signatures[kept] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -182,13 +177,17 @@ def shared_parts(sets: DataFrame) -> DataFrame:
                 [pa.array([*own.tolist(), edges], pa.int64()), pa.array(packed, pa.binary())], ["bucket", "pairs"]
             )
 
-        rows: list[tuple[int, bytes]] = []
+        rows: list[tuple[np.uint64, np.ndarray]] = []
         size = 0
         for batch in batches:
-            for node, parts in zip(batch.column("node").to_pylist(), batch.column("parts"), strict=True):
-                rows.append((node, parts.as_py()))
-                size += len(rows[-1][1])
-                if size >= 32 << 20:
+            for _, data, offsets in row_runs(batch.column("text")):
+                hashes, bounds = shingle_sets(data, offsets, width)
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    parts = part_signatures(hashes[a:b], percent)
+                    if len(parts):
+                        rows.append((_node(hashes[a:b]), parts))
+                        size += len(parts)
+                if size >= 4_000_000:
                     yield passed(rows)
                     rows, size = [], 0
         if rows:
@@ -200,7 +199,7 @@ def shared_parts(sets: DataFrame) -> DataFrame:
             _, a, b = _same_part(a, b)
         return pa.table({"a": a, "b": b})
 
-    combined = sets.where(F.octet_length("parts") > 0).select("node", "parts").mapInArrow(combine, "bucket long, pairs binary")
+    combined = docs.select("text").mapInArrow(combine, "bucket long, pairs binary")
     return combined.groupBy("bucket").applyInArrow(connect, "a long, b long").distinct()
 
 
@@ -269,7 +268,8 @@ def _tile(*parts) -> F.Column:
 
 def find_links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """``(a, b)``: links between nodes that connect what all links together connect."""
-    edges = cut_lineage(shared_parts(sets))
+    shingles = sets.agg(F.sum("n")).first()[0] or 0
+    edges = cut_lineage(shared_parts(docs, shingles, width, percent))
     ends = edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id"))).distinct()
     clusters = connected_components(ends, edges)
     copies = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
@@ -356,7 +356,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     words (null, empty or blank) has no shingles and links with nothing.  Repeated ids are one
     document with several texts.  Other columns are not read.
     """
-    sets = cut_lineage(describe_sets(docs, width, percent))
+    sets = cut_lineage(describe_sets(docs, width))
     some = sets.where("n > 0")
     links = cut_lineage(find_links(docs, some, width, percent))
     ends = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id"))).distinct()
