@@ -27,8 +27,8 @@ from tablescope.llm.text import mix, row_runs, words_of
 from tablescope.operators.components import connected_components
 from tablescope.session import cut_lineage
 
-#: Ratio between the largest sizes of neighbouring size bands.
-BAND = 1.4
+#: A signature with its node, as shuffled: the bucket stands for the rest of the signature.
+_ENTRY = np.dtype([("signature", "<u4"), ("node", "<i8")])
 #: Signatures handled together when looking for equal parts.
 BUCKET_SIGNATURES = 1 << 16
 #: Shingles of the sets in one block, and members that all blocks of a large tile share.
@@ -72,7 +72,7 @@ def band_parts(size: int, percent: int) -> tuple[int, int]:
     differ = 2 * size * (100 - percent) // (100 + percent)
     if differ == 0:
         return 0, 0
-    spare = 2 + (differ * (100 - percent)) // 250
+    spare = 2 + (differ // 25 if percent >= 90 else differ * 35 // 100)
     return differ + 1 + spare, spare
 
 
@@ -86,8 +86,7 @@ def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     n, out = len(hashes), []
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(mix(hashes + _STEP), out=total[1:])
-    tops = {_band_top(n), _band_top(n * 100 // percent)}
-    for top in sorted(tops):
+    for top in band_tops(n, percent):
         parts, spare = band_parts(top, percent)
         if not parts:
             continue
@@ -103,11 +102,19 @@ def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
-def _band_top(size: int) -> int:
-    top = 16
-    while top < size:
-        top = int(top * BAND)
-    return top
+def band_tops(size: int, percent: int) -> list[int]:
+    """The largest sizes of the bands that hold ``size`` and its larger partners.
+
+    The lower the threshold, the more parts there are and the fewer shingles in each.  Bands are
+    narrow then, so that a part is not emptier than it needs to be.
+    """
+    tops, top = [], 16
+    while True:
+        if top >= size:
+            tops.append(top)
+            if top >= size * 100 // percent:
+                return tops
+        top = max(top + 1, int(top * (1.4 if percent >= 90 else 1.12)))
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -167,7 +174,8 @@ def shared_parts(docs: DataFrame, shingles: int, width: int, percent: int) -> Da
             kept, a, b = _same_part(signatures, nodes)
             bucket = (signatures[kept] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            pairs = np.stack([signatures[kept].view(np.int64), nodes[kept]], 1)[order]
+            pairs = np.empty(len(kept), _ENTRY)
+            pairs["signature"], pairs["node"] = signatures[kept][order] >> np.uint64(32), nodes[kept][order]
             own, starts = np.unique(bucket[order], return_index=True)
             packed = [p.tobytes() for p in np.split(pairs, starts[1:])] if len(own) else []
             # Edges found here travel in a bucket of their own, below 0.
@@ -194,9 +202,12 @@ def shared_parts(docs: DataFrame, shingles: int, width: int, percent: int) -> Da
             yield passed(rows)
 
     def connect(table: pa.Table) -> pa.Table:
-        a, b = np.frombuffer(b"".join(table.column("pairs").to_pylist()), np.int64).reshape(-1, 2).T
+        packed = b"".join(table.column("pairs").to_pylist())
         if table.column("bucket")[0].as_py() >= 0:
-            _, a, b = _same_part(a, b)
+            pairs = np.frombuffer(packed, _ENTRY)
+            _, a, b = _same_part(pairs["signature"], pairs["node"])
+        else:
+            a, b = np.frombuffer(packed, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
     combined = docs.select("text").mapInArrow(combine, "bucket long, pairs binary")
