@@ -90,7 +90,7 @@ def neighbor_counts(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     s = F.coalesce(F.col("neighbors"), F.lit(0)).cast("bigint")
     return counted.select(
-        "vertex_id", "graph_id", s.alias("neighbors"), (s * (s - 1) / 2).cast("bigint").alias("wedges")
+        "vertex_id", "graph_id", s.alias("neighbors"), F.shiftright(s * (s - 1), 1).alias("wedges")
     )
 
 

@@ -60,36 +60,10 @@ def pearson_pairs(
 ) -> DataFrame:
     """Pearson r for every pair of measure positions i < j over rows finite in every measure.
 
-    r is the sample covariance over the product of sample standard deviations.  A constant
-    column or fewer than two rows gives NaN, and such pairs stay in the output, so there are
-    always p(p-1)/2 rows.  All pairs come from a single aggregation pass.
+    A constant column or fewer than two rows gives NaN, and such pairs stay in the output, so
+    there are always p(p-1)/2 rows.  All pairs come from one pass over vectors of the measures.
     """
-    check_columns(df, list(measures))
-    kept = df.where(all_finite(measures)).select(
-        *[col(m).cast("double").alias(f"m{k}") for k, m in enumerate(measures)]
-    )
-    p = len(measures)
-    aggs = [F.stddev_samp(f"m{k}").alias(f"s{k}") for k in range(p)]
-    aggs += [
-        F.covar_samp(f"m{i}", f"m{j}").alias(f"c{i}_{j}")
-        for i in range(p)
-        for j in range(i + 1, p)
-    ]
-    moments = kept.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(i).alias("i"),
-            F.lit(j).alias("j"),
-            F.lit(measures[i]).alias("col_a"),
-            F.lit(measures[j]).alias("col_b"),
-            _clamped_rounded(
-                F.try_divide(F.col(f"c{i}_{j}"), F.col(f"s{i}") * F.col(f"s{j}")), decimals
-            ).alias("r"),
-        )
-        for i in range(p)
-        for j in range(i + 1, p)
-    ]
-    return moments.select(F.inline(F.array(*rows)))
+    return _correlated_pairs(df, measures, "pearson", decimals)
 
 
 def spearman_pairs(
@@ -100,6 +74,11 @@ def spearman_pairs(
     Ranking uses Spark ML's distributed Spearman correlation (a sort per column, never a
     window over the whole table).  Only the p x p matrix reaches the driver.
     """
+    return _correlated_pairs(df, measures, "spearman", decimals)
+
+
+def _correlated_pairs(df: DataFrame, measures: Sequence[str], method: str, decimals: int | None) -> DataFrame:
+    """One row for every pair i < j of measures, over rows finite in every measure."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
 
@@ -115,7 +94,7 @@ def spearman_pairs(
     enough = vectors.limit(2).count() >= 2
     matrix = None
     if enough and p > 1:
-        matrix = Correlation.corr(vectors, "features", "spearman").head()[0].toArray()
+        matrix = Correlation.corr(vectors, "features", method).head()[0].toArray()
     values = [
         (
             i,

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-OUTPUT_DIR_CONF = "tablescope.output.dir"
+OUTPUT_DIR_CONF = "spark.tablescope.output.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -45,7 +45,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Default root for job outputs: ``tablescope.output.dir`` or a folder under the checkpoints."""
+    """Default root for job outputs: ``spark.tablescope.output.dir`` or a folder under the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")

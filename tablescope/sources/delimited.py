@@ -163,12 +163,12 @@ def delimited_to_parquet(
 
 # ---------------------------------------------------------------- lines arriving as rows
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_line_end(line: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column, sep: str) -> Column:
@@ -180,7 +180,8 @@ def split_fields(line: Column, sep: str) -> Column:
     if sep == "\t":
         return F.split(line, "\t", -1)
     s = _regex_char(sep)
-    token = f'("(?:[^"]|"")*"|[^{s}"]*){s}'
+    # Possessive, so that the length of a quoted field costs no stack.
+    token = f'("[^"]*+(?:""[^"]*+)*+"|[^{s}"]*+){s}'
     padded = F.concat(line, F.lit(sep))
     raw = F.regexp_extract_all(padded, F.lit(token), 1)
     whole = F.concat(F.array_join(raw, sep), F.lit(sep)) == padded

@@ -96,7 +96,7 @@ def tables_to_parquet(
             rows = spark.read.parquet(path).count()
             report.append((table, path, rows, "ok"))
         except Exception as exc:  # reported per table, the copy goes on
-            report.append((table, path, None, f"failed: {type(exc).__name__}: {exc}"[:500]))
+            report.append((table, path, None, f"failed: {type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, "table STRING, path STRING, rows BIGINT, status STRING")
 
 
