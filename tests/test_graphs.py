@@ -5,13 +5,14 @@ from __future__ import annotations
 import glob
 import heapq
 import os
+import random
 import xml.etree.ElementTree as ET
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import paths
+from tablescope.operators import components, paths
 from tablescope.plans import graphs
 
 from conftest import assert_same_rows, duck
@@ -199,3 +200,17 @@ def test_export_graph_is_one_well_formed_document(spark, sf001, tmp_path, valid_
     assert labels == {v: (lab if lab is not None else "") for v, _, lab in vertex_rows}
     parsed = got.where("kind = 'node'").select("id", "label").collect()
     assert {r.id: r.label for r in parsed} == labels
+
+
+def test_components_are_the_same_with_and_without_rounds(spark):
+    rng = random.Random(7)
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(n, n + 1) for n in range(400, 480)]
+    edges = spark.createDataFrame(pairs, "a long, b long")
+    vertices = spark.range(500)
+    rounds = components.connected_components(vertices, edges, few_edges=0)
+    assert sorted(rounds.collect()) == sorted(components.connected_components(vertices, edges).collect())
+    smallest = {n: n for n in range(500)}
+    while any(smallest[a] != smallest[b] for a, b in pairs):
+        for a, b in pairs:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    assert {r["id"]: r["component"] for r in rounds.collect()} == smallest
