@@ -214,42 +214,54 @@ def shared_parts(docs: DataFrame, shingles: int, width: int, percent: int) -> Da
     return combined.groupBy("bucket").applyInArrow(connect, "a long, b long").distinct()
 
 
+def _bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
+    """One row of 64-bit words for each set: shingles hashed to single bits."""
+    maps = np.empty((len(sets), bits // 64), np.uint64)
+    for own, values in zip(maps, sets, strict=True):
+        flags = np.zeros(bits, bool)
+        flags[values & np.uint64(bits - 1)] = True
+        own[:] = np.packbits(flags).view(np.uint64)
+    return maps
+
+
 def links_in_tile(
     sets: list[np.ndarray], group: np.ndarray, probes: np.ndarray, percent: int
 ) -> list[tuple[int, int]]:
     """Links that connect the tile's members as all its links would.
 
-    ``group`` holds what is known to be connected: members with equal numbers.  Only pairs with
-    at least one member in ``probes`` are compared.
+    ``sets`` come in the order of their size, and ``group`` holds what is known to be connected:
+    members with equal numbers.  Only pairs with at least one member in ``probes`` are compared.
+    The smaller set of a pair decides its size band, and every band has bitmaps of a fitting width.
     """
     sizes = np.array([len(s) for s in sets])
     groups = np.unique(group, return_inverse=True)[1].astype(np.int64)
-    bits = 1 << max(6, int(2 * sizes.max()).bit_length())
-    maps = np.zeros((len(sets), bits // 64), np.uint64)
-    for own, values in zip(maps, sets, strict=True):
-        spot = values & np.uint64(bits - 1)
-        np.bitwise_or.at(own, (spot >> np.uint64(6)).astype(np.int64), np.uint64(1) << (spot & np.uint64(63)))
-    found, seen = [], np.zeros(len(sets), bool)
-    for i in np.flatnonzero(probes):
-        seen[i] = True
-        fits = (groups != groups[i]) & ~seen
-        fits &= (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
-        near = np.flatnonzero(fits)
-        if not len(near):
-            continue
-        # A bit that only one of two sets has stands for a shingle that only this set has.
-        only = np.bitwise_count(maps[i] & ~maps[near]).sum(1, dtype=np.int64)
-        other = np.bitwise_count(maps[near] & ~maps[i]).sum(1, dtype=np.int64)
-        most = np.minimum(sizes[i] - only, sizes[near] - other)
-        for j in near[100 * most >= percent * (sizes[i] + sizes[near] - most)]:
-            if groups[i] == groups[j]:
-                continue
-            small, large = sorted((sets[i], sets[j]), key=len)
-            at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-            common = int((large[at] == small).sum())
-            if 100 * common >= percent * (len(small) + len(large) - common):
-                found.append((int(i), int(j)))
-                groups[groups == groups[j]] = groups[i]
+    ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+    found, start = [], 0
+    while start < len(sets):
+        stop = int(np.searchsorted(sizes, 3 * sizes[start] // 2, side="right"))
+        last = int(ends[stop - 1])
+        if last - start > 1 and probes[start:last].any() and (groups[start:last] != groups[start]).any():
+            maps = _bitmaps(sets[start:last], 1 << max(6, int(2 * sizes[last - 1]).bit_length()))
+            held = np.bitwise_count(maps).sum(1, dtype=np.int64)
+            for i in range(start, stop):
+                fits = groups[i + 1 : ends[i]] != groups[i]
+                if not probes[i]:
+                    fits &= probes[i + 1 : ends[i]]
+                near = np.flatnonzero(fits) + i + 1
+                if not len(near):
+                    continue
+                # A bit that only one of two sets has stands for a shingle that only this set has.
+                both = np.bitwise_count(maps[near - start] & maps[i - start]).sum(1, dtype=np.int64)
+                most = both + np.minimum(sizes[i] - held[i - start], sizes[near] - held[near - start])
+                for j in near[100 * most >= percent * (sizes[i] + sizes[near] - most)]:
+                    if groups[i] == groups[j]:
+                        continue
+                    at = np.minimum(np.searchsorted(sets[j], sets[i]), sizes[j] - 1)
+                    common = int((sets[j][at] == sets[i]).sum())
+                    if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                        found.append((i, int(j)))
+                        groups[groups == groups[j]] = groups[i]
+        start = stop
     return found
 
 
@@ -258,7 +270,6 @@ def _tile_links(members: DataFrame, percent: int) -> DataFrame:
 
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        # Members in the order of their size meet partners of their own size first.
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         order = np.lexsort((nodes, [len(s) for s in sets]))
         found = links_in_tile(

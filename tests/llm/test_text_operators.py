@@ -216,3 +216,33 @@ def test_empty_tables(nothing):
     assert language.identify(nothing, language.fit(nothing.withColumn("lang", F.lit("x")))).count() == 0
     assert quality.score_documents(nothing, quality.fit(nothing, nothing.selectExpr("doc_id", "1 quality"))).count() == 0
     assert decontamination.leaked_documents(nothing, nothing.selectExpr("doc_id item_id", "text")).count() == 0
+
+
+def test_links_in_a_tile_connect_what_all_pairs_connect():
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (1, 2, 7, 40, 41, 300, 900):
+        base = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        for changed in (0, 1, size // 12, size // 5, size // 3):
+            other = base.copy()
+            other[:changed] = rng.integers(0, 1 << 63, changed).astype(np.uint64)
+            sets.append(np.unique(other))
+    sets.sort(key=len)
+    probes = rng.random(len(sets)) < 0.6
+
+    def classes(links):
+        label = list(range(len(sets)))
+        for a, b in links:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {frozenset(i for i, x in enumerate(label) if x == y) for y in label}
+
+    for chosen in (np.ones(len(sets), bool), probes):
+        wanted = [
+            (i, j)
+            for i in range(len(sets))
+            for j in range(i)
+            if (chosen[i] or chosen[j])
+            and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))
+        ]
+        found = jaccard.links_in_tile(sets, np.arange(len(sets)), chosen, 80)
+        assert classes(found) == classes(wanted)
