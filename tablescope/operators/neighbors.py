@@ -34,14 +34,14 @@ MAX_LEVEL = 24
 _AXES = ("cx", "cy", "cz")
 
 
-def valid_points(df: DataFrame, id_col: str, coords: str, dims: int) -> DataFrame:
-    """Rows whose ``coords`` has exactly ``dims`` elements, all non-null and finite."""
+def valid_points(df: DataFrame, id_col: str, coords: str, dims: int, *kept: str) -> DataFrame:
+    """``(id, p, *kept)`` of rows whose ``coords`` has exactly ``dims`` elements, all non-null and finite."""
     c = F.col(coords)
     finite = F.forall(
         c, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     )
     return df.where(c.isNotNull() & (F.size(c) == dims) & finite).select(
-        F.col(id_col).cast("bigint").alias("id"), c.cast("array<double>").alias("p")
+        F.col(id_col).cast("bigint").alias("id"), c.cast("array<double>").alias("p"), *kept
     )
 
 
@@ -216,7 +216,9 @@ def _search(
 
 
 def _empty(points: DataFrame, group: str | None) -> DataFrame:
-    schema = "src BIGINT, dst BIGINT, distance DOUBLE" + (f", `{group}` BIGINT" if group else "")
+    schema = "src BIGINT, dst BIGINT, distance DOUBLE" + (
+        f", `{group}` {points.schema[group].dataType.simpleString()}" if group else ""
+    )
     return points.sparkSession.createDataFrame([], schema)
 
 

@@ -28,10 +28,14 @@ def order_columns(df: DataFrame, names: Sequence[str] | None = None) -> list[Col
 
 
 def select_sorted(df: DataFrame, names: Sequence[str], key: str) -> DataFrame:
-    """Project ``names`` and sort all rows ascending by ``key`` (nulls first, NaN last)."""
+    """Project ``names`` and sort all rows ascending by ``key`` (nulls first, NaN last).
+
+    The other columns break ties, so rows with the same key spread over several tasks.
+    """
     if key not in names:
         raise ValueError(f"sort column {key} is not among the selected columns")
-    return select_checked(df, names).orderBy(col(key).asc_nulls_first())
+    chosen = select_checked(df, names)
+    return chosen.orderBy(*order_columns(chosen, [key, *(n for n in names if n != key)]))
 
 
 def with_row_index(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.functions.scalars import similarity
 from tablescope.operators import components, graph, neighbors, paths, rows
 from tablescope.operators.stats import all_finite
 from tablescope.plans.tables import load
@@ -43,6 +44,17 @@ def knn_graph(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     return neighbors.with_weight(edges)
 
 
+def catalog_label_knn(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
+    """Every sky point with the k nearest other points of the same star label.
+
+    Labels compare exactly; points without one take no part.
+    """
+    labelled = load(spark, folder, "sky_points").where("label is not null")
+    points = neighbors.valid_points(labelled, "point_id", "coords", 3, "label")
+    edges = neighbors.knn(cut_lineage(points), k, group="label")
+    return edges.select("src", "dst", "label", "distance", similarity(F.col("distance")).alias("similarity"))
+
+
 def knn_graph_approx(spark: SparkSession, folder: str, k: int = K, g: int = 3) -> DataFrame:
     """k nearest among points sharing a cell of two offset grids on the first two coordinates."""
     points = cut_lineage(sky_points(spark, folder))
@@ -164,6 +176,17 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY src ORDER BY distance, dst)
 SELECT src, dst, distance, 1.0 / (1.0 + distance) AS weight FROM ranked WHERE r <= 5
 """
 
+LABEL_KNN_SQL = f"""
+WITH {_VALID_SKY_POINTS},
+labelled AS (SELECT id, p, label FROM pts JOIN sky_points ON id = point_id WHERE label IS NOT NULL),
+pairs AS (
+  SELECT a.id AS src, b.id AS dst, a.label, {_DIST} AS distance
+  FROM labelled a JOIN labelled b ON a.label = b.label AND a.id <> b.id
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY src ORDER BY distance, dst) AS r FROM pairs)
+SELECT src, dst, label, distance, 1.0 / (1.0 + distance) AS similarity FROM ranked WHERE r <= 2
+"""
+
 KNN_GRAPH_APPROX_SQL = f"""
 WITH {_VALID_SKY_POINTS},
 bounds AS (SELECT min(p[1]) AS lo1, max(p[1]) AS hi1, min(p[2]) AS lo2, max(p[2]) AS hi2 FROM pts),

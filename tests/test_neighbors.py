@@ -49,6 +49,25 @@ def test_knn_graph_matches_sql(spark, sf001):
     assert_same_rows(jobs.knn_graph(spark, sf001), duck(sf001).sql(jobs.KNN_GRAPH_SQL).fetchall())
 
 
+def test_label_knn_matches_sql(spark, sf001):
+    got = jobs.catalog_label_knn(spark, sf001)
+    assert got.columns == ["src", "dst", "label", "distance", "similarity"]
+    assert_same_rows(got, duck(sf001).sql(jobs.LABEL_KNN_SQL).fetchall())
+
+
+def test_label_knn_with_one_label_on_a_third_of_the_points(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(i, "hot" if i % 3 == 0 else f"s{i % 40}", [rng.gauss(0, 9) for _ in range(3)]) for i in range(300)]
+    rows += [(900, "alone", [0.0, 0.0, 0.0]), (901, None, [0.0, 0.0, 0.0]), (902, "hot", None)]
+    frame = spark.createDataFrame(rows, "point_id long, label string, coords array<double>")
+    frame.write.parquet(str(tmp_path / "sky_points.parquet"))
+    want = []
+    for label in {r[1] for r in rows} - {None}:
+        same = [(i, p) for i, own, p in rows if own == label and p]
+        want += [(i, j, label, d, 1 / (1 + d)) for i, j, d in _brute(same, 2)]
+    assert_same_rows(jobs.catalog_label_knn(spark, str(tmp_path)), want)
+
+
 def test_knn_graph_approx_matches_sql(spark, sf001):
     got = jobs.knn_graph_approx(spark, sf001)
     assert_same_rows(got, duck(sf001).sql(jobs.KNN_GRAPH_APPROX_SQL).fetchall())
