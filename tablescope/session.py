@@ -7,7 +7,6 @@ shared folder named by ``spark.checkpoint.dir`` must be set by whoever starts th
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,12 +86,3 @@ def cut_lineage_counting(df: DataFrame, flag: Column) -> tuple[DataFrame, int]:
     seen = Observation()
     df.observe(seen, F.count(F.when(flag, F.lit(1))).alias("n")).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), int(seen.get["n"])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a path on a local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
