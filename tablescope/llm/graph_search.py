@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a shard and queries in a block, on average.
-SHARD_VECTORS, BLOCK_QUERIES = 8_000, 8_000
+#: Vectors in a shard and queries in a block, on average.  A query visits every shard, so large ones save work.
+SHARD_VECTORS, BLOCK_QUERIES = 16_000, 8_000
 #: Edges kept by pruning, edges allowed until a point is pruned again, relaxation of distances.
 DEGREE, MOST_DEGREE, RELAXED = 28, 42, 1.2
 #: Points in the beam while inserting and while searching.
@@ -66,8 +66,10 @@ def beam_search(graph: PointGraph, queries: np.ndarray, beam: int, inserted: int
         new = ~seen[active[:, None], near]
         seen[active[:, None], near] = True
         seen[:, -1] = True
-        away = lengths[near] - 2 * np.einsum("ijk,ik->ij", graph.points[near], queries[active])
-        away = np.where(new, away, np.inf).astype(np.float32)
+        row, place = np.nonzero(new)  # most neighbours have been met before: measure only the others
+        met = near[row, place]
+        away = np.full(near.shape, np.inf, np.float32)
+        away[row, place] = lengths[met] - 2 * np.einsum("ij,ij->i", graph.points[met], queries[active[row]])
         all_far = np.concatenate([far[active], away], 1)
         best = np.argsort(all_far, axis=1, kind="stable")[:, :beam]
         far[active] = np.take_along_axis(all_far, best, 1)
@@ -87,9 +89,9 @@ def robust_prune(points: np.ndarray, own: np.ndarray, pool: np.ndarray) -> np.nd
     kept = np.full((len(own), DEGREE), -1, np.int64)
     pool = np.sort(pool, axis=1)
     pool[:, 1:][pool[:, 1:] == pool[:, :-1]] = -1
-    there = points[pool]
-    gap = there - points[own][:, None]
-    away = np.einsum("ijk,ijk->ij", gap, gap)
+    there = points[pool] - points[own][:, None]
+    away = np.einsum("ijk,ijk->ij", there, there)
+    apart = away[:, :, None] + away[:, None] - 2 * there @ there.transpose(0, 2, 1)
     away[(pool < 0) | (pool == own[:, None])] = np.inf
     rows = np.arange(len(own))
     open_ = np.isfinite(away)
@@ -99,8 +101,7 @@ def robust_prune(points: np.ndarray, own: np.ndarray, pool: np.ndarray) -> np.nd
         if not some.any():
             break
         kept[some, place] = pool[some, pick[some]]
-        gap = there - there[rows, pick][:, None]
-        open_ &= RELAXED**2 * np.einsum("ijk,ijk->ij", gap, gap) > away
+        open_ &= RELAXED**2 * apart[rows, pick] > away
         open_[rows, pick] = False
     return kept
 
