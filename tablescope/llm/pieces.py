@@ -6,7 +6,7 @@ pair is merged, its new neighbours enter the agenda, and stale entries are skipp
 Characters outside the vocabulary become byte pieces.
 
 No piece continues past the start of a run of blanks, so a text falls apart into segments
-that merge independently: recurring segments are merged once per task and remembered.
+that merge independently: recurring segments are merged once per worker process and remembered.
 Segments that are new in an Arrow batch are also encoded by the sentencepiece library, and
 any difference is an error, so a vocabulary this code does not understand cannot pass
 silently.
@@ -14,6 +14,7 @@ silently.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import re
 from collections.abc import Iterator
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLANK = "▁"
-#: Segments remembered per task, and the longest one worth remembering.
-REMEMBERED = 500_000
+#: Segments in one generation of those remembered (there are two), and the longest one worth it.
+REMEMBERED = 400_000
 REMEMBERED_CHARS = 48
 #: Segments of up to so many characters keep their agenda as a list in text order.
 SHORT_CHARS = 40
@@ -62,6 +63,7 @@ class PieceCodec:
             f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+" if alone else f"{BLANK}*[^{BLANK}]+|{BLANK}+"
         ).findall
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def merge(self, segment: str) -> tuple[int, ...]:
         """The ids of one segment, by merging the best pair on the agenda until none is left."""
@@ -122,9 +124,13 @@ class PieceCodec:
         return [symbol for symbol in symbols if symbol is not None]
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[list[tuple[int, ...]]]:
-        """For every text, the ids of its segments in order; new segments are checked."""
+        """For every text, the ids of its segments in order; new segments are checked.
+
+        Once a generation of remembered segments is full, those of the one before are forgotten
+        unless they have been met again meanwhile.
+        """
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         known, fresh = self.known, []
         for text in texts:
             if not text:
@@ -137,12 +143,12 @@ class PieceCodec:
                     if ids is not None:
                         continue
                     part = parts[at]
-                    ids = known.get(part)
+                    ids = known.get(part) or self.older.get(part)
                     if ids is None:
                         ids = self.merge(part)
                         fresh.append((part, ids))
-                        if len(part) <= REMEMBERED_CHARS:
-                            known[part] = ids
+                    if len(part) <= REMEMBERED_CHARS:
+                        known[part] = ids
                     got[at] = ids
                 if len(fresh) >= 4096:
                     self.check(fresh)
@@ -188,6 +194,12 @@ class PieceCodec:
         return piece != self.unknown and self.surface[piece][:1] == " " and piece not in self.byte_of
 
 
+@functools.lru_cache(maxsize=1)
+def codec_of(model: bytes) -> PieceCodec:
+    """The codec of a vocabulary, shared by the tasks that a worker process runs one after another."""
+    return PieceCodec(model)
+
+
 def _from_bytes(raw: bytearray) -> str:
     """UTF-8 bytes as text; every byte that does not belong to a character becomes U+FFFD."""
     try:
@@ -208,7 +220,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = codec_of(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -230,7 +242,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     out = T.StructType([*encoded.select("doc_id", "ids").schema, T.StructField("text", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = codec_of(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
