@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.plans.tables import load
-from tablescope.session import output_path
+from tablescope.session import cut_lineage, output_path
 from tablescope.sources.delimited import (
     is_number_text,
     number_value,
@@ -178,6 +178,40 @@ def headerless_text_to_parquet(
     )
 
 
+def unique_stars(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(stars, ambiguous)``: the rows whose ``star_name`` identifies one star, and all others.
+
+    Rows equal in every column are copies and count once; null equals null and NaN equals NaN.
+    Rows without a name are ambiguous, as are all rows of a name with several different rows.
+    """
+    measures = [c for c in rows.columns if c != "star_name"]
+    different = cut_lineage(rows.distinct())
+    names = different.where("star_name != ''").groupBy("star_name").agg(
+        F.count(F.lit(1)).alias("different"), *[F.first(m).alias(m) for m in measures]
+    )
+    stars = names.where("different = 1").select(*rows.columns)
+    repeated = names.where("different > 1").select("star_name")
+    nameless = different.where("star_name is null or star_name = ''")
+    return stars, different.join(repeated, "star_name", "left_semi").unionByName(nameless)
+
+
+def master_catalog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One star table from the catalog and all delivered files: every name identifies one star.
+
+    Writes the stars as Parquet, and next to them the rows whose name is missing or belongs to
+    several different rows, and the malformed lines of the delivered files.
+    """
+    target = out_dir or output_path(spark, "master_catalog")
+    lines = load(spark, folder, "catalog_lines")
+    delivered = classified_lines(lines, HEADED).unionByName(classified_lines(lines, HEADERLESS))
+    rows = flat_rows(delivered, HEADERLESS_NAMES).drop("file_name")
+    stars, ambiguous = unique_stars(
+        load(spark, folder, "star_catalog").select(*HEADERLESS_NAMES).unionByName(rows)
+    )
+    ambiguous.write.mode("overwrite").parquet(f"{target}/ambiguous")
+    return _write_and_read(spark, stars, quarantined(delivered), target)
+
+
 def catalog_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: all lines, and how many are blank, comment, header, good, malformed."""
     lines = load(spark, folder, "catalog_lines").select("file_name", "line_no", "line")

@@ -35,6 +35,15 @@ def test_spearman_ties_and_monotone_invariance(spark):
     assert row2.r == row.r
 
 
+def test_average_ranks_of_rare_and_frequent_values(spark, monkeypatch):
+    xs = [0.0, -0.0, 5.0, 5.0, 5.0, 5.0, 5.0, 5.0, -3.0, 8.5]
+    df = spark.createDataFrame([(x, float(i)) for i, x in enumerate(xs)], "m0 double, m1 double").repartition(4)
+    want = sorted((sum(v < x for v in xs) + (xs.count(x) + 1) / 2, i + 1.0) for i, x in enumerate(xs))
+    for share in (stats.FREQUENT_SHARE, 3, 1):  # all broadcast, one value broadcast, none
+        monkeypatch.setattr(stats, "FREQUENT_SHARE", share)
+        assert sorted(map(tuple, stats.average_ranks(df, 2).collect())) == want
+
+
 def test_describe_skips_non_finite_values(spark):
     df = spark.createDataFrame(
         [(1.0,), (float("nan"),), (float("inf"),), (None,), (3.0,)], "v double"

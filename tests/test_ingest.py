@@ -129,3 +129,32 @@ def test_list_tables_matches_value_exactly(spark, sf001):
 
     assert sorted(r[0] for r in tables_of_schema(odd, "survey").collect()) == ["a.b c", "stars"]
     assert [r[0] for r in tables_of_schema(odd, "survey'; drop").collect()] == ["x"]
+
+
+def test_unique_stars_counts_copies_once_and_sets_the_rest_aside(spark):
+    nan = float("nan")
+    rows = [
+        ("a", 1.0, None), ("a", 1.0, None), ("b", nan, 0.0), ("b", nan, -0.0), ("B", 2.0, 2.0),
+        ("c", 1.0, 1.0), ("c", 1.0, None), ("c", 1.0, 1.0), ("", 3.0, 3.0), (None, 4.0, 4.0), (None, 4.0, 5.0),
+    ]
+    stars, ambiguous = ingest.unique_stars(spark.createDataFrame(rows, "star_name string, x double, y double"))
+    assert sorted(map(str, map(tuple, stars.collect()))) == ["('B', 2.0, 2.0)", "('a', 1.0, None)", "('b', nan, 0.0)"]
+    assert sorted(str(r.star_name) for r in ambiguous.collect()) == ["", "None", "None", "c", "c"]
+
+
+def test_master_catalog_holds_every_unambiguous_name_once(spark, sf0001, tmp_path):
+    got = [tuple(r) for r in ingest.master_catalog(spark, sf0001, str(tmp_path / "master")).collect()]
+    delivered = [
+        tuple(r)[1:]
+        for job in (ingest.catalog_text_to_parquet, ingest.headerless_text_to_parquet)
+        for r in job(spark, sf0001, str(tmp_path / job.__name__)).collect()
+    ]
+    own = spark.read.parquet(f"{sf0001}/star_catalog.parquet").select(*ingest.HEADERLESS_NAMES).collect()
+    variants = {}
+    for row in [*map(tuple, own), *delivered]:
+        variants.setdefault(row[0], {})[str(row).replace("-0.0,", "0.0,")] = row
+    want = [next(iter(v.values())) for name, v in variants.items() if name and len(v) == 1]
+    assert len(got) == len({r[0] for r in got}) == len(want)
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    malformed = spark.read.parquet(str(tmp_path / "master" / "quarantine"))
+    assert malformed.where("reason is null").isEmpty() and not malformed.isEmpty()

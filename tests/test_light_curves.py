@@ -21,6 +21,12 @@ def test_light_curve_describe_matches_sql(spark, sf001):
     assert_same_rows(got, duck(sf001).sql(lc.LIGHT_CURVE_STATS_PER_SERIES_SQL).fetchall(), 6)
 
 
+def test_variability_correlations_match_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        got = lc.variability_correlations(spark, folder)
+        assert_same_rows(got, duck(folder).sql(lc.VARIABILITY_CORRELATIONS_SQL).fetchall(), 3)
+
+
 def test_orphans_match_sql(spark, sf001):
     got = lc.light_curve_orphans(spark, sf001)
     assert_same_rows(got, duck(sf001).sql(lc.ORPHAN_OBSERVATIONS_SQL).fetchall())
