@@ -68,7 +68,7 @@ def pearson_pairs(
     there are always p(p-1)/2 rows.  All pairs come from one pass over vectors of the measures.
     """
     check_columns(df, list(measures))
-    return _correlated_pairs(_finite_rows(df, measures), measures, decimals)
+    return _correlated_pairs(finite_rows(df, measures), measures, decimals)
 
 
 def spearman_pairs(
@@ -80,10 +80,10 @@ def spearman_pairs(
     than any other.  Only the p x p matrix reaches the driver.
     """
     check_columns(df, list(measures))
-    return _correlated_pairs(average_ranks(_finite_rows(df, measures), len(measures)), measures, decimals)
+    return _correlated_pairs(average_ranks(finite_rows(df, measures), len(measures)), measures, decimals)
 
 
-def _finite_rows(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+def finite_rows(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The rows finite in every measure, as DOUBLE columns ``m0``, ``m1``, ..."""
     return df.where(all_finite(measures)).select(
         *[col(m).cast("double").alias(f"m{k}") for k, m in enumerate(measures)]

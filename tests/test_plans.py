@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tablescope.operators import stats
 from tablescope.plans import catalog, clusters, graphs, light_curves
 
 
@@ -15,8 +16,11 @@ def test_projection_reaches_the_scan(spark, sf001):
 
 
 def test_statistics_read_only_measures(spark, sf001):
-    plan = _plan(catalog.pearson_pairs(spark, sf001))
-    assert "star_name" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    stars = catalog.catalog(spark, sf001)
+    # Correlations return a small matrix, so the plan to look at is that of the rows they come from.
+    correlated = stats.finite_rows(stars, catalog.catalog_measures(stars))
+    for df in (correlated, light_curves.describe_measures(spark, sf001)):
+        assert "star_name" not in _plan(df).split("ReadSchema:")[1].split("\n")[0]
 
 
 def test_no_python_and_no_cartesian_in_column_jobs(spark, sf001):
