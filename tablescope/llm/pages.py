@@ -6,7 +6,8 @@ a distribution of presentations (which children it holds) and of contents (which
 holds).  The entropy of both, relative to the largest possible, is the node's importance: a
 menu that looks and reads the same everywhere scores near 0, a branch that says something new
 on every page near 1.  Branches of low importance are removed from each page, as are those
-whose tag, class, id or role says that they are menus, forms, comments and the like.
+whose tag, class, id or role says that they are menus, forms, comments and the like.  A name does
+not remove the article: layouts are often named after the sidebar or the comments they have.
 """
 
 from __future__ import annotations
@@ -56,34 +57,66 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
           "th": ("td", "th"), "option": ("option",)}
 
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
+#: Runs of scripts that put no blanks between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+").findall
 
 
 def _digest(value: str | bytes, seed: int) -> int:
     return xxhash.xxh3_64_intdigest(value, seed & 0xFFFFFFFFFFFFFFFF)
 
 
+def _length(text: str) -> int:
+    """The words of a text with single blanks; a character of an unspaced script counts as one."""
+    return text.count(" ") + 1 + (0 if text.isascii() else sum(map(len, _UNSPACED(text))))
+
+
+def _aside(names: str) -> int:
+    """2 if a name says that its element is something beside the article (``comments``), 1 if it
+    only mentions such a thing (``with-sidebar``), else 0."""
+    found = 0
+    for name in names.split():
+        words = {w.lower() for w in _NAMES(name)}
+        if words & ASIDE:
+            found = max(found, 1 if words - ASIDE else 2)
+    return found
+
+
 class _Element:
-    __slots__ = ("tag", "path", "style", "text", "last", "drop", "low", "main")
+    """An open or closed element; it holds the blocks from ``start`` to ``end``.
 
-    def __init__(self, tag: str, path: int, drop: bool, low: bool, main: bool) -> None:
-        self.tag, self.path, self.drop, self.low, self.main = tag, path, drop, low, main
-        self.style = self.text = 0
+    ``around`` is the nearest article or main element that it lies in, ``article`` the one whose
+    own text its text is: none if a container named as an aside comes between.
+    """
+
+    __slots__ = (
+        "tag", "path", "style", "text", "last", "drop", "low", "main", "aside", "around", "article", "start", "end",
+        "own",
+    )
+
+    def __init__(self, tag: str, path: int, drop: bool) -> None:
+        self.tag, self.path, self.drop = tag, path, drop
+        self.low = self.main = False
+        self.around: _Element | None = None
+        self.article: _Element | None = None
+        self.style = self.text = self.aside = self.start = self.end = self.own = 0
         self.last = ""
 
 
 class Page(HTMLParser):
     """One parsed page: ``branches`` for the style tree and ``blocks`` of text.
 
-    A branch is ``(path, presentation, content)``, all digests.  A block is ``(text, in the main
-    element, in a low branch)``; text that its element's name rules out makes no block.
+    A branch is ``(path, presentation, content)``, all digests.  A block is ``(text, the article
+    it belongs to)``; text in elements that are never part of an article makes no block.
+    ``marks`` are the elements with text that are an article, named as an aside or a low branch.
     """
 
     def __init__(self, html: str, low: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.low = low
         self.branches: list[tuple[int, int, int]] = []
-        self.blocks: list[tuple[str, bool, bool]] = []
-        self.open = [_Element("", 0, False, False, False)]
+        self.blocks: list[tuple[str, _Element | None]] = []
+        self.marks: list[_Element] = []
+        self.open = [_Element("", 0, False)]
         self.words: list[str] = []
         self.feed(html)
         self.close()
@@ -96,8 +129,7 @@ class Page(HTMLParser):
             text = " ".join("".join(self.words).split())
             self.words = []
             if text:
-                top = self.open[-1]
-                self.blocks.append((text, top.main, top.low))
+                self.blocks.append((text, self.open[-1].article))
 
     def leave(self, depth: int) -> None:
         """Close the open elements beyond ``depth``."""
@@ -107,6 +139,9 @@ class Page(HTMLParser):
             closed = self.open.pop()
             if closed.tag in CONTAINERS:
                 self.branches.append((closed.path, closed.style, closed.text))
+                closed.end = len(self.blocks)
+                if closed.end > closed.start and (closed.main or closed.aside or closed.low):
+                    self.marks.append(closed)
             self.open[-1].text = _digest(closed.text.to_bytes(8), self.open[-1].text)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -124,23 +159,24 @@ class Page(HTMLParser):
             self.flush()
         if tag in VOID:
             return
-        path, drop, main, low = parent.path, parent.drop, parent.main, parent.low
+        element = _Element(tag, parent.path, parent.drop or tag in DROPPED)
+        element.around, element.article = parent.main and parent or parent.around, parent.article
         if tag in CONTAINERS:
             given = dict(attrs)
             names = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
             words = {w.lower() for w in _NAMES(names)} if names.strip() else set()
-            path = _digest(f"{tag} {' '.join(sorted(words))}", path)
-            if tag in ("article", "main") or "main" in (given.get("role") or ""):
-                main = main or not words & ASIDE
-            drop = (
-                drop or tag in DROPPED or "hidden" in given
-                or tag != "body" and bool(words & ASIDE) or tag == "header" and not main
-            )
+            element.path = _digest(f"{tag} {' '.join(sorted(words))}", parent.path)
+            element.start = len(self.blocks)
+            element.main = tag in ("article", "main") or "main" in (given.get("role") or "")
+            if tag != "body" and words & ASIDE:
+                element.aside, element.article = _aside(names), None
+            if element.main and element.aside < 2:
+                element.article = element
+            if "hidden" in given or tag == "header" and not (element.main or element.around):
+                element.drop = True
             # What the site repeats inside an article is still the article.
-            low = low or path in self.low and not main
-        elif tag in DROPPED:
-            drop = True
-        self.open.append(_Element(tag, path, drop, low, main))
+            element.low = element.path in self.low and not (element.main or element.around)
+        self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
@@ -177,15 +213,44 @@ class Page(HTMLParser):
 def main_text(html: str | None, low: frozenset[int] = frozenset()) -> str:
     """The page's article: blocks of text in page order, joined by an empty line.
 
+    A container named as an aside goes, unless it holds the article (the article or main element
+    with the most text of its own) or most of the text around it.  Beside an article, a container
+    that is nothing but an aside by name (long comments) goes at any length.
+
     If the page marks an article or main element, text outside of it is left out.  If removing
     low branches would leave nothing, they stay.
     """
     if not html:
         return ""
-    blocks = Page(html, low).blocks
-    blocks = [b for b in blocks if b[1]] or blocks
-    blocks = [b for b in blocks if not b[2]] or blocks
-    return "\n\n".join(b[0] for b in blocks)
+    page = Page(html, low)
+    ends = [0]
+    for text, owner in page.blocks:
+        ends.append(ends[-1] + _length(text))
+        if owner:
+            owner.own += ends[-1] - ends[-2]
+    article = max((e for e in page.marks if e.own), key=lambda e: e.own, default=None)
+
+    def is_most(part: _Element, whole: _Element | None) -> bool:
+        total = ends[whole.end] - ends[whole.start] if whole else ends[-1]
+        return 2 * (ends[part.end] - ends[part.start]) > total
+
+    def holds_article(part: _Element) -> bool:
+        return article is not None and part.start <= article.start and article.end <= part.end
+
+    def within(parts: list[_Element]) -> set[int]:
+        return {at for part in parts for at in range(part.start, part.end)}
+
+    def goes(part: _Element) -> bool:
+        beside = article is not None and (part.end <= article.start or article.end <= part.start)
+        return not holds_article(part) and (part.aside == 2 and beside or not is_most(part, part.around))
+
+    asides = within([e for e in page.marks if e.aside and goes(e)])
+    kept = [at for at in range(len(page.blocks)) if at not in asides]
+    marked = within([e for e in page.marks if e.main and (not e.aside or is_most(e, None))])
+    kept = [at for at in kept if at in marked] or kept
+    repeated = within([e for e in page.marks if e.low])
+    kept = [at for at in kept if at not in repeated] or kept
+    return "\n\n".join(page.blocks[at][0] for at in kept)
 
 
 def host_of(url: Column) -> Column:

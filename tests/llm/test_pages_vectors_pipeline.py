@@ -19,6 +19,19 @@ def test_main_text_of_odd_pages():
     assert pages.main_text("plain") == "plain"
 
 
+def test_names_do_not_remove_the_article():
+    story, menu = "<h1>Title</h1><p>A story of some words</p>", "<div class=sidebar>See also</div>"
+    for page in (
+        f"<div class='layout with-sidebar'><article>{story}</article>{menu}</div>",
+        f"<div class='layout with-sidebar'><div>{story}</div>{menu}</div>",
+        f"<main class='content has-sidebar'>{story}{menu}</main>",
+        f"<article class='post comment-open'>{story}</article>{menu}",
+        f"<main><div class=with-sidebar><article>{story}</article></div><div id=comments>{'long talk ' * 99}</div></main>",
+        f"<div>{story}</div><article class=related>Another one</article>",
+    ):
+        assert pages.main_text(f"<body>{page}") == "Title\n\nA story of some words", page
+
+
 def test_what_a_site_repeats_goes(spark):
     body = "<body><div class=intro><p>Our site since 1999</p></div><div class=story><p>Story {0}</p><p>about {0}</p></div>"
     rows = [(i, f"http://a.example/{i}", body.format(i), "x") for i in range(30)]
