@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -174,8 +175,7 @@ class Page(HTMLParser):
                 element.article = element
             if "hidden" in given or tag == "header" and not (element.main or element.around):
                 element.drop = True
-            # What the site repeats inside an article is still the article.
-            element.low = element.path in self.low and not (element.main or element.around)
+            element.low = element.path in self.low and not element.main
         self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -217,8 +217,9 @@ def main_text(html: str | None, low: frozenset[int] = frozenset()) -> str:
     with the most text of its own) or most of the text around it.  Beside an article, a container
     that is nothing but an aside by name (long comments) goes at any length.
 
-    If the page marks an article or main element, text outside of it is left out.  If removing
-    low branches would leave nothing, they stay.
+    If the page marks an article or main element, text outside of it is left out.  Low branches
+    go inside of it too, but never the article itself or a branch with most of the text that is
+    left.  If removing them would leave nothing, they stay.
     """
     if not html:
         return ""
@@ -238,7 +239,12 @@ def main_text(html: str | None, low: frozenset[int] = frozenset()) -> str:
         return article is not None and part.start <= article.start and article.end <= part.end
 
     def within(parts: list[_Element]) -> set[int]:
-        return {at for part in parts for at in range(part.start, part.end)}
+        found: set[int] = set()
+        reached = 0
+        for part in sorted(parts, key=lambda e: e.start):
+            found.update(range(max(part.start, reached), part.end))
+            reached = max(reached, part.end)
+        return found
 
     def goes(part: _Element) -> bool:
         beside = article is not None and (part.end <= article.start or article.end <= part.start)
@@ -248,7 +254,15 @@ def main_text(html: str | None, low: frozenset[int] = frozenset()) -> str:
     kept = [at for at in range(len(page.blocks)) if at not in asides]
     marked = within([e for e in page.marks if e.main and (not e.aside or is_most(e, None))])
     kept = [at for at in kept if at in marked] or kept
-    repeated = within([e for e in page.marks if e.low])
+    left = [0] * len(ends)
+    for at in kept:
+        left[at + 1] = ends[at + 1] - ends[at]
+    left = list(accumulate(left))
+
+    def is_bulk(part: _Element) -> bool:
+        return 2 * (left[part.end] - left[part.start]) > left[-1]
+
+    repeated = within([e for e in page.marks if e.low and not holds_article(e) and not is_bulk(e)])
     kept = [at for at in kept if at not in repeated] or kept
     return "\n\n".join(page.blocks[at][0] for at in kept)
 

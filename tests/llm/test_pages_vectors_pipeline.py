@@ -43,6 +43,13 @@ def test_what_a_site_repeats_goes(spark):
     assert pages.extract_text(table.where("false")).count() == 0
 
 
+def test_what_a_site_repeats_inside_articles_goes(spark):
+    body = "<body><article><h1>Story {0}</h1><p>all that is new about {0}</p><div class=box>Read us daily</div></article>"
+    table = spark.createDataFrame([(i, "http://a.example/", body.format(i)) for i in range(30)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(table).collect()}
+    assert got == {i: f"Story {i}\n\nall that is new about {i}" for i in range(30)}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
