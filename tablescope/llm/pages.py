@@ -3,11 +3,12 @@
 Pages of the same host are merged into a site style tree: its nodes are the container elements,
 identified by the tags and names on the way down to them.  Across the host's pages a node shows
 a distribution of presentations (which children it holds) and of contents (which text it
-holds).  The entropy of both, relative to the largest possible, is the node's importance: a
-menu that looks and reads the same everywhere scores near 0, a branch that says something new
-on every page near 1.  Branches of low importance are removed from each page, as are those
-whose tag, class, id or role says that they are menus, forms, comments and the like.  A name does
-not remove the article: layouts are often named after the sidebar or the comments they have.
+holds).  The entropy of both, with every distinct one weighed once and relative to the largest
+possible, is the node's importance: a menu that looks and reads the same everywhere scores near
+0, a branch that says something new on every page near 1.  Branches of low importance are removed
+from each page, as are those whose tag, class, id or role says that they are menus, forms,
+comments and the like.  A name does not remove the article: layouts are often named after the
+sidebar or the comments they have.
 """
 
 from __future__ import annotations
@@ -304,9 +305,10 @@ def style_tree(pages: DataFrame) -> DataFrame:
         F.struct(F.lit("style").alias("kind"), F.col("style").alias("value")),
         F.struct(F.lit("text").alias("kind"), F.col("text").alias("value")),
     )).alias("v")).groupBy("host", "path", "v.kind", "v.value").agg(F.count(F.lit(1)).alias("n"))
-    # With counts n of N: -sum(n/N ln n/N) / ln N = 1 - sum(n ln n) / (N ln N).
-    total, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
-    entropy = F.when(total > 1, 1 - spread / (total * F.log(total))).otherwise(1.0)
+    # Each distinct value weighs the same, so copies of one article do not make it boilerplate:
+    # the entropy of d equal shares is ln d, and at most ln N for N pages.
+    total, distinct = F.sum("n"), F.count(F.lit(1))
+    entropy = F.when(total > 1, F.log(distinct) / F.log(total)).otherwise(1.0)
     return (
         seen.groupBy("host", "path", "kind")
         .agg(total.alias("pages"), entropy.alias("entropy"))

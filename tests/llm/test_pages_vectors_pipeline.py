@@ -50,6 +50,17 @@ def test_what_a_site_repeats_inside_articles_goes(spark):
     assert got == {i: f"Story {i}\n\nall that is new about {i}" for i in range(30)}
 
 
+def test_copies_of_one_article_are_no_boilerplate(spark):
+    body = (
+        "<body><div class=top>Our site</div><div class=date>Day {0}</div>"
+        "<div class=lead>Lead of story {1}</div><div class=story>Text of story {1}</div>"
+    )
+    rows = [(i, "http://a.example/", body.format(i, max(i, 40))) for i in range(50)]  # 41 of 50 are copies
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(table).collect()}
+    assert got == {i: f"Day {i}\n\nLead of story {max(i, 40)}\n\nText of story {max(i, 40)}" for i in range(50)}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
