@@ -17,8 +17,13 @@ from tablescope.session import cut_lineage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those whose language is a toss-up."""
+    """Drop documents without letters and those whose language is a toss-up.
+
+    If no document names its language, none can be told apart and only those without letters go.
+    """
     model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model)
     rejected = cut_lineage(
         found.where((F.col("lang_pred") == language.UNDETERMINED) | F.col("ambiguous")).select("doc_id").distinct()

@@ -93,6 +93,12 @@ def test_pipeline_keeps_clean_documents_once(spark, sf0001):
     assert kept.where("n_tokens = 0").count() == 0
 
 
+def test_unlabelled_documents_are_kept(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 + 3", None), (4, "Wörter", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_stages_take_odd_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
