@@ -20,13 +20,24 @@ from tablescope.session import cut_lineage
 MASKS = ("11111", "110111", "1101011")
 #: So many words around a hit are compared (all of a shorter item's), and this share must agree.
 OVERLAP_WORDS, AGREEMENT = 13, 0.8
+#: Letters of scripts that put no blanks between words; each counts as a word.  The range in front
+#: settles most letters of other scripts with one comparison.
+UNSPACED = (
+    r"[\u0E00-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\uFF70"
+    r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
+)
 #: Benchmark words sent to all tasks at once; a larger benchmark is matched block by block.
 BLOCK_WORDS = 500_000
 
 
 def words(text: Column) -> Column:
-    """The runs of letters and digits of a text, in lower case; null has none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """The runs of letters and digits of a text, in lower case; null has none.
+
+    Scripts without blanks between words would make a whole clause one word, so their letters
+    stand alone.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"({UNSPACED})", " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
 def _seeds(found: Column, at: Column) -> Column:
@@ -56,8 +67,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``at`` is the document word on which the item's first word falls (negative if the document
     begins inside the item) and ``words`` how many of the item's words agree there.  Null and
-    empty texts hold nothing; items of fewer than five words are too short to tell a leak from
-    chance and match nothing.  Repeated documents and items give each overlap once.  Other
+    empty texts hold nothing; items of fewer than five words (letters, in scripts without blanks)
+    are too short to tell a leak from chance and match nothing.  Repeated documents and items give each overlap once.  Other
     columns are not read.
     """
     items = cut_lineage(

@@ -184,6 +184,17 @@ def test_leaks_survive_replaced_words(spark):
     assert decontamination.leaked_documents(docs, tests.where("false")).count() == 0
 
 
+def test_leaks_in_scripts_without_blanks(spark):
+    # Questions and texts made up for the test.
+    items = ["水在标准大气压下的沸点是多少度？", "ร้านกาแฟแห่งนี้เปิดกี่โมง", "コーヒーはどこで買えますか"]
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [(i, f"昨天老师问我们{item}然后大家都笑了。") for i, item in enumerate(items)]
+    rows.append((9, "昨天老师带我们去看海，然后大家都笑了。"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["item_ids"] for r in decontamination.leaked_documents(docs, tests).collect()}
+    assert got == {0: [0], 1: [1], 2: [2]}
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     model = language.fit(docs.where("doc_id % 2 = 0"))
