@@ -2,6 +2,9 @@
 
 ``STAGES`` lists the steps.  Each takes the documents that the step before has kept and returns
 those to keep, with the same columns; the last one returns their piece ids.
+
+Id and text together name a document: different texts that share an id, or have none, are
+judged each on its own.
 """
 
 from __future__ import annotations
@@ -16,6 +19,18 @@ from tablescope.plans.tables import load
 from tablescope.session import cut_lineage
 
 
+def by_digest(docs: DataFrame) -> DataFrame:
+    """The documents with a digest of id and text, never null, in place of their id."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose digest is no ``doc_id`` of ``rejected``."""
+    digests = cut_lineage(rejected.select(F.col("doc_id").alias("digest")).distinct())
+    named = docs.withColumn("digest", F.xxhash64("doc_id", "text"))
+    return join_found(named, digests, "digest", "left_anti").select(docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those whose language is a toss-up.
 
@@ -24,29 +39,34 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model)
-    rejected = cut_lineage(
-        found.where((F.col("lang_pred") == language.UNDETERMINED) | F.col("ambiguous")).select("doc_id").distinct()
-    )
-    return join_found(docs, rejected, "doc_id", "left_anti")
+    found = language.identify(by_digest(docs), model)
+    return without(docs, found.where((F.col("lang_pred") == language.UNDETERMINED) | F.col("ambiguous")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id, once."""
-    groups = cut_lineage(jaccard.similar_groups(docs))
-    copies = cut_lineage(groups.where("doc_id != component_id").select("doc_id").distinct())
-    kept = join_found(docs, copies, "doc_id", "left_anti")
-    repeated = cut_lineage(groups.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id"))
+    groups = cut_lineage(jaccard.similar_groups(by_digest(docs)))
+    shared = groups.where("doc_id != component_id").select("component_id").distinct()
+    members = cut_lineage(
+        join_found(groups, cut_lineage(shared), "component_id", "left_semi")
+        .select(F.col("doc_id").alias("digest"), "component_id").distinct()
+    )
+    ids = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("digest"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
+    firsts = join_found(ids, members, "digest").groupBy("component_id").agg(first.alias("first")).select("first.digest")
+    copies = join_found(members, cut_lineage(firsts), "digest", "left_anti")
+    kept = without(docs, copies.select(F.col("digest").alias("doc_id")))
+    repeated = cut_lineage(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("digest")))
     if repeated.isEmpty():
         return kept
-    again = join_found(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return join_found(kept, repeated, "doc_id", "left_anti").unionByName(again)
+    named = kept.withColumn("digest", F.xxhash64("doc_id", "text"))
+    again = join_found(named, repeated, "digest", "left_semi").dropDuplicates(["digest"])
+    return join_found(named, repeated, "digest", "left_anti").unionByName(again).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    leaks = decontamination.leaked_documents(docs, load(spark, folder, "benchmark"))
-    return join_found(docs, cut_lineage(leaks.select("doc_id")), "doc_id", "left_anti")
+    return without(docs, decontamination.leaked_documents(by_digest(docs), load(spark, folder, "benchmark")))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -99,6 +99,18 @@ def test_unlabelled_documents_are_kept(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
 
 
+def test_texts_that_share_an_id_or_have_none(spark, sf0001):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in ("sea", "tree", "stone"))
+    rows = [(1, one), (5, one), (5, two), (5, three), (5, three), (None, two), (None, "alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (5, two), (5, three), (None, "alone here")], key=str)
+    item = spark.read.parquet(f"{sf0001}/benchmark.parquet").first()["text"]
+    docs = spark.createDataFrame([(None, item), (None, one), (5, item), (5, two)], "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.without_benchmark(spark, docs, sf0001).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (5, two)], key=str)
+
+
 def test_stages_take_odd_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
