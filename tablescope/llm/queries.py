@@ -7,12 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import decontamination, graph_search, jaccard, language, pages, pieces, private_data, quality, repeats, sharding
+from tablescope.llm import (
+    decontamination, graph_search, infill, jaccard, language, pages, pieces, private_data, quality, repeats, resampling,
+    sharding, token_counts,
+)
 from tablescope.plans.tables import load
 from tablescope.session import cut_lineage
 
 SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
+MERGE_VOCABULARY = "byte_bpe_50k.json"
+#: Tokens that a training example holds at most.
+TOKEN_LIMIT = 512
 
 
 def held_out() -> Column:
@@ -22,7 +28,12 @@ def held_out() -> Column:
 
 def piece_model(folder: str | None = None) -> bytes:
     """The vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+    return vocabulary(PIECE_MODEL, folder)
+
+
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file's content; the folder is by default the one that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -121,3 +132,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = cut_lineage(graph_search.usable_vectors(load(spark, folder, "embeddings"), "vec_id", "embedding"))
     index = cut_lineage(graph_search.build_index(vectors))
     return graph_search.search_index(index, vectors.where(F.col("id") % 20 == 0), k=20)
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in its middle, with digests of both texts."""
+    rearranged = infill.rearrange(load(spark, folder, "documents"))
+    return rearranged.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode(infill.restored(), "UTF-8"), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    drawn = resampling.resample(load(spark, folder, "documents"), load(spark, folder, "benchmark"), width=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in tokens, and whether it exceeds a training example."""
+    counted = token_counts.count_tokens(load(spark, folder, "documents"), vocabulary(MERGE_VOCABULARY))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
