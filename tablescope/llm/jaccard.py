@@ -31,6 +31,8 @@ from tablescope.session import cut_lineage
 _ENTRY = np.dtype([("signature", "<u4"), ("node", "<i8")])
 #: Signatures handled together when looking for equal parts.
 BUCKET_SIGNATURES = 1 << 16
+#: Signatures that a task combines before it passes them on; sorting copies them several times.
+COMBINED_SIGNATURES = 500_000
 #: Shingles of the sets in one block, and members that all blocks of a large tile share.
 BLOCK_SHINGLES, SHARED_MEMBERS = 1_500_000, 48
 
@@ -195,7 +197,7 @@ def shared_parts(docs: DataFrame, shingles: int, width: int, percent: int) -> Da
                     if len(parts):
                         rows.append((_node(hashes[a:b]), parts))
                         size += len(parts)
-                if size >= 4_000_000:
+                if size >= COMBINED_SIGNATURES:
                     yield passed(rows)
                     rows, size = [], 0
         if rows:
