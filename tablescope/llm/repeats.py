@@ -170,7 +170,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, reach: int = REACH) -> D
             anchors, "doc long, anchor int, first int, last int, core long, around long"
         )
     )
-    again = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    # Written first: Spark can split a join's frequent keys only if both sides come straight from a table.
+    again = cut_lineage(found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"))
     shared = cut_lineage(found.join(again, "core"))
     # Everything around the anchor occurs again: every one of its windows does.
     classes = shared.groupBy("core", "around").agg(
