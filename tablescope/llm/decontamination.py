@@ -5,8 +5,8 @@ passage with a word replaced here and there still shares seeds with the benchmar
 of every document is looked up among the benchmark's seeds.  A hit fixes how the two texts line
 up, and the passage counts as leaked if enough of the words around the hit agree.
 
-Everything runs as column expressions in the scan of the documents: their seeds are never
-shuffled or stored, only verified overlaps are.
+Everything runs as column expressions in scans of the documents: their seeds are never
+shuffled or stored, only the places where documents and items line up are.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.llm.joins import BROADCAST_ROWS
 from tablescope.session import cut_lineage
 
 #: Compared (1) and ignored (0) word positions of a seed.
@@ -51,12 +52,12 @@ def _seeds(found: Column, at: Column) -> Column:
 
 
 def _seed_rows(texts: DataFrame, key: str) -> DataFrame:
-    """``(key, words, at, seed)``: one row for every position and mask."""
+    """``(key, words, at, mask, seed)``: one row for every position and mask."""
     shortest = min(map(len, MASKS))
     return (
         texts.where(F.size("words") >= shortest)
         .select(key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - shortest)).alias("at"))
-        .select(key, "words", "at", F.explode(_seeds(F.col("words"), F.col("at"))).alias("seed"))
+        .select(key, "words", "at", F.posexplode(_seeds(F.col("words"), F.col("at"))).alias("mask", "seed"))
         .where(F.col("seed").isNotNull())
     )
 
@@ -68,51 +69,78 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``at`` is the document word on which the item's first word falls (negative if the document
     begins inside the item) and ``words`` how many of the item's words agree there.  Null and
     empty texts hold nothing; items of fewer than five words (letters, in scripts without blanks)
-    are too short to tell a leak from chance and match nothing.  Repeated documents and items give each overlap once.  Other
-    columns are not read.
+    are too short to tell a leak from chance and match nothing.  Repeated documents and items give
+    each overlap once, and so do texts that repeat one word.  Other columns are not read.
     """
     items = cut_lineage(
-        benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") > 0).distinct()
+        benchmark.select("item_id", words(F.col("text")).alias("item"))
+        .where(F.size("item") > 0)
+        .distinct()
+        .withColumn("number", F.xxhash64("item_id", "item"))
     )
     total = items.agg(F.sum(F.size("item"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_WORDS))
-    texts = docs.select("doc_id", words(F.col("text")).alias("words"))
-    found = None
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), words(F.col("text")).alias("words"))
+    hits = None
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block)
-        own = own.withColumn("number", F.xxhash64("item_id", "item"))
+        own = items.where(F.pmod("number", F.lit(blocks)) == block)
         seeds = _seed_rows(own.select("number", F.col("item").alias("words")), "number").select(
-            "seed", "number", F.col("at").alias("item_at")
+            "seed", "mask", "number", F.col("at").alias("item_at")
         )
-        hits = (
-            _seed_rows(texts, "doc_id")
-            .join(F.broadcast(seeds.distinct()), "seed")
+        found = (
+            _seed_rows(texts, "doc")
+            .join(F.broadcast(seeds.distinct()), ["seed", "mask"])
             .join(F.broadcast(own), "number")
+            .where(~_repeats_hit())
+            .select("doc", "number", (F.col("at") - F.col("item_at")).alias("start"))
         )
-        leaked = _verified(hits)
-        found = leaked if found is None else found.unionByName(leaked)
-    return found.distinct()
+        hits = found if hits is None else hits.unionByName(found)
+    lined_up = cut_lineage(hits.groupBy("doc", "number").agg(F.collect_set("start").alias("starts")))
+    size = lined_up.agg(F.sum(F.size("starts") + 1)).first()[0] or 0
+    pairs = texts.join(F.broadcast(lined_up) if size <= BROADCAST_ROWS else lined_up, "doc")
+    return _verified(pairs.join(F.broadcast(items) if blocks == 1 else items, "number")).distinct()
 
 
-def _verified(hits: DataFrame) -> DataFrame:
-    """Keep hits around which a stretch of words agrees well enough."""
-    start = F.col("at") - F.col("item_at")
-    same = F.transform(
-        "item", lambda word, i: F.coalesce(F.get(F.col("words"), F.col("start") + i) == word, F.lit(False)).cast("int")
-    )
-    size = F.size("same")
-    length = F.least(F.lit(OVERLAP_WORDS), size)
-    first = F.greatest(F.lit(0), F.col("item_at") - length + min(map(len, MASKS)))
-    last = F.least(F.col("item_at"), size - length)
-    agreeing = lambda at: F.aggregate(F.slice("same", at + 1, length), F.lit(0), lambda n, x: n + x)
-    return (
-        hits.withColumn("start", start)
-        .withColumn("same", same)
-        .where(F.exists(F.sequence(F.least(first, last), last), lambda at: agreeing(at) >= F.ceil(length * AGREEMENT)))
-        .select(
-            "doc_id", "item_id", F.col("start").alias("at"),
-            F.aggregate("same", F.lit(0), lambda n, x: n + x).alias("words"),
+def _repeats_hit() -> Column:
+    """Whether the same mask hits one word earlier too, with the texts lined up in the same way.
+
+    Only the first of such hits is needed: it stands for the whole way the texts line up, however
+    many words they repeat.
+    """
+    same = lambda i: F.get(F.col("words"), F.col("at") - 1 + i) == F.get(F.col("item"), F.col("item_at") - 1 + i)
+    earlier = F.lit(False)
+    for number, mask in enumerate(MASKS):
+        agree = F.lit(True)
+        for i, kept in enumerate(mask):
+            if kept == "1":
+                agree = agree & same(i)
+        earlier = F.when(F.col("mask") == number, agree).otherwise(earlier)
+    return F.coalesce(earlier, F.lit(False))
+
+
+def _verified(pairs: DataFrame) -> DataFrame:
+    """Keep the ``starts`` at which a stretch of the item's words agrees well enough with the document's."""
+    zero = F.lit(0).cast("long")
+    none = F.struct(zero.alias("bits"), F.lit(0).alias("most"), zero.alias("words"))
+
+    def slide(seen: Column, agrees: Column) -> Column:
+        # The last words' agreements are the bits of a number; the most that were ever set is kept.
+        bits = (seen["bits"] * 2 + agrees).bitwiseAND(F.lit((1 << OVERLAP_WORDS) - 1))
+        most = F.greatest(seen["most"], F.bit_count(bits))
+        return F.struct(bits.alias("bits"), most.alias("most"), (seen["words"] + agrees).alias("words"))
+
+    def compare(start: Column) -> Column:
+        there = lambda i: F.get(F.col("words"), start + i)
+        same = F.transform("item", lambda word, i: F.coalesce(there(i) == word, F.lit(False)).cast("long"))
+        return F.aggregate(
+            same, none, slide,
+            lambda seen: F.struct(start.alias("at"), seen["most"].alias("most"), seen["words"].cast("int").alias("words")),
         )
+
+    enough = F.ceil(F.least(F.lit(OVERLAP_WORDS), F.size("item")) * AGREEMENT)
+    passages = F.filter(F.transform("starts", compare), lambda found: found["most"] >= enough)
+    return pairs.select("doc_id", "item_id", F.explode(passages).alias("found")).select(
+        "doc_id", "item_id", "found.at", "found.words"
     )
 
 

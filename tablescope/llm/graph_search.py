@@ -161,7 +161,8 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     components, take no part.  Of several vectors with one id the smallest counts.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    v = F.col(vector).cast("array<double>")
+    # Adding 0 turns -0.0 into 0.0, so vectors that are equal have equal bytes too.
+    v = F.transform(F.col(vector).cast("array<double>"), lambda x: x + F.lit(0.0))
     return (
         rows.select(F.col(key).alias("id"), v.alias("v"))
         .where(F.col("id").isNotNull() & F.forall("v", finite) & F.exists("v", lambda x: x != 0))

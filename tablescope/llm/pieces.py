@@ -157,13 +157,18 @@ class PieceCodec:
         self.check(fresh)
 
     def check(self, merged: list[tuple[str, tuple[int, ...]]]) -> None:
-        """Compare merged segments with the library, which adds one blank before a text."""
-        own = [(part[1:], ids) for part, ids in merged if part[0] == BLANK and len(part) > 1]
-        if not own:
+        """Compare merged segments with the library, which adds one blank before a text.
+
+        Segments that do not begin with that blank are encoded behind a line break.
+        """
+        if not merged:
             return
-        expected = self.library.encode([part for part, _ in own], num_threads=1)
-        for (part, ids), wanted in zip(own, expected, strict=True):
-            if list(ids) != wanted:
+        first = self.library.encode("\n")
+        added = [part[0] == BLANK and len(part) > 1 for part, _ in merged]
+        texts = [part[1:] if blank else "\n" + part for blank, (part, _) in zip(added, merged, strict=True)]
+        expected = self.library.encode(texts, num_threads=1)
+        for blank, (part, ids), wanted in zip(added, merged, expected, strict=True):
+            if ([] if blank else first) + list(ids) != wanted:
                 raise ValueError(f"merging {part!r} gave {ids}, the library gives {wanted}")
 
     def decode(self, ids: np.ndarray) -> str:

@@ -87,20 +87,20 @@ class QualityModel:
     def bins(self, x: np.ndarray) -> list[np.ndarray]:
         return [np.searchsorted(e, x[:, i], side="right") for i, e in enumerate(self.edges)]
 
+    def coarse(self, feature: int, bins: np.ndarray) -> np.ndarray:
+        """The feature's place in a pair table, which spreads the bins that the feature has over its rows."""
+        return bins * PAIR_BINS // max(len(self.edges[feature]) + 1, PAIR_BINS)
+
     def score(self, x: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of features."""
         total, bins = np.full(len(x), self.base), self.bins(x)
         for b, table in zip(bins, self.tables, strict=True):
             total += table[b]
         for (i, j), table in self.pairs.items():
-            total += table[_coarse(bins[i]), _coarse(bins[j])]
+            total += table[self.coarse(i, bins[i]), self.coarse(j, bins[j])]
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _coarse(bins: np.ndarray) -> np.ndarray:
-    return bins * PAIR_BINS // BINS
-
-
 def shallow_tree(push: np.ndarray, weight: np.ndarray, depth: int = 2) -> np.ndarray:
     """A step function over bins with up to ``2**depth`` steps, fitted to push / weight."""
     out = np.full(len(push), push.sum() / (weight.sum() + 1.0))
@@ -135,7 +135,7 @@ def fit_tables(x: np.ndarray, y: np.ndarray, rounds: int = 200, rate: float = 0.
             )
             model.tables[i] += step
             total += step[b]
-    coarse, cells = [_coarse(b) for b in bins], PAIR_BINS**2
+    coarse, cells = [model.coarse(i, b) for i, b in enumerate(bins)], PAIR_BINS**2
     push, weight = residual()
     gains = {}
     for i, j in combinations(range(len(bins)), 2):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablescope.llm import graph_search, pages
@@ -118,3 +119,19 @@ def test_stages_take_odd_documents(spark, odd):
         assert after.columns == docs.columns, name
         assert after.count() <= docs.count()
         assert stage(spark, docs.where("false"), odd).count() == 0
+
+
+def test_vectors_that_differ_in_the_sign_of_a_zero_are_found(spark):
+    rows = [(i, [0.0 if i % 2 else -0.0, float(1 + i // 4)], "x") for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, id string")
+    usable = graph_search.usable_vectors(table, "vec_id", "embedding")
+    near = graph_search.search_index(graph_search.build_index(usable), usable.where("id = 0"), 50)
+    assert sorted(r["vec_id"] for r in near.collect()) == list(range(1, 40))
+
+
+def test_a_column_named_digest_survives(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumn("Digest", F.lit("own"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, sf0001)
+        assert after.columns == docs.columns, name
+        assert after.where("Digest = 'own'").count() == after.count() > 0, name

@@ -257,3 +257,59 @@ def test_links_in_a_tile_connect_what_all_pairs_connect():
         ]
         found = jaccard.links_in_tile(sets, np.arange(len(sets)), chosen, 80)
         assert classes(found) == classes(wanted)
+
+
+def plain_overlaps(text, item):
+    """Every way to line up the two in which 11 of 13 words in a row agree and a seed hits."""
+    cut = lambda t: re.findall(r"[a-z0-9]+", t.lower())
+    words, item = cut(text), cut(item)
+    found = set()
+    for start in range(-len(item) + 1, len(words)):
+        same = [0 <= start + i < len(words) and words[start + i] == word for i, word in enumerate(item)]
+        length = min(13, len(item))
+        close = any(10 * sum(same[i : i + length]) >= 8 * length for i in range(len(item) - length + 1))
+        hit = any(
+            all(same[i + j] for j, kept in enumerate(mask) if kept == "1")
+            for mask in decontamination.MASKS for i in range(len(item) - len(mask) + 1)
+        )
+        if close and hit:
+            found.add((start, sum(same)))
+    return found
+
+
+def test_overlaps_equal_every_way_to_line_up(spark):
+    random.seed(3)
+    item = [random.choice("abcdefghijk") for _ in range(40)]
+    texts = [" ".join(random.choices("abc", k=80)) for _ in range(10)]  # made up to hit by chance
+    for changes in range(12):
+        copy = [random.choice("xyz") if random.random() < changes / 40 else w for w in item]
+        texts.append(" ".join(["w"] * random.randint(0, 9) + copy[random.randint(0, 9) :] + copy[:20]))
+    items = [" ".join(item), "a b c a b c a", "c c c c c c", " ".join(random.choices("abc", k=30))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, words string")
+    benchmark = spark.createDataFrame([(i, t, "x") for i, t in enumerate(items)], "item_id long, text string, item string")
+    got = {tuple(r) for r in decontamination.overlaps(docs, benchmark).collect()}
+    want = {(i, j, *found) for i, t in enumerate(texts) for j, item in enumerate(items) for found in plain_overlaps(t, item)}
+    assert got == want
+    assert len(want) > 30
+
+
+def test_one_repeated_word_lines_up_quickly(spark):
+    docs = spark.createDataFrame([(1, "cell " * 20_000), (2, "other words " * 9)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "cell " * 200)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.leaked_documents(docs, benchmark).collect()] == [(1, 1, 200, [7])]
+
+
+def test_quality_sees_two_features_that_decide_together():
+    random.seed(1)
+    x = np.array([[random.random() < 0.5, random.random() < 0.5, random.random()] for _ in range(2000)], float)
+    y = (x[:, 0] != x[:, 1]).astype(int)
+    model = quality.fit_tables(x, y)
+    assert ((model.score(x) >= 0.5) == y).mean() > 0.95
+
+
+def test_segments_behind_line_breaks_are_checked():
+    codec = pieces.PieceCodec(piece_model())
+    for part in ("word", "\n", "\u2581", "\u2581word", "\u2581\u2581"):
+        codec.check([(part, codec.merge(part))])
+        with pytest.raises(ValueError, match="library"):
+            codec.check([(part, (5, 5))])
