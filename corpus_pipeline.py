@@ -24,11 +24,20 @@ def by_digest(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
 
 
+def unused_name(docs: DataFrame) -> str:
+    """A column name that the documents do not have, for their digests."""
+    name = "digest"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose digest is no ``doc_id`` of ``rejected``."""
-    digests = cut_lineage(rejected.select(F.col("doc_id").alias("digest")).distinct())
-    named = docs.withColumn("digest", F.xxhash64("doc_id", "text"))
-    return join_found(named, digests, "digest", "left_anti").select(docs.columns)
+    name = unused_name(docs)
+    digests = cut_lineage(rejected.select(F.col("doc_id").alias(name)).distinct())
+    named = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    return join_found(named, digests, name, "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,12 +65,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     firsts = join_found(ids, members, "digest").groupBy("component_id").agg(first.alias("first")).select("first.digest")
     copies = join_found(members, cut_lineage(firsts), "digest", "left_anti")
     kept = without(docs, copies.select(F.col("digest").alias("doc_id")))
-    repeated = cut_lineage(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("digest")))
+    name = unused_name(docs)
+    repeated = cut_lineage(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(name)))
     if repeated.isEmpty():
         return kept
-    named = kept.withColumn("digest", F.xxhash64("doc_id", "text"))
-    again = join_found(named, repeated, "digest", "left_semi").dropDuplicates(["digest"])
-    return join_found(named, repeated, "digest", "left_anti").unionByName(again).select(docs.columns)
+    named = kept.withColumn(name, F.xxhash64("doc_id", "text"))
+    again = join_found(named, repeated, name, "left_semi").dropDuplicates([name])
+    return join_found(named, repeated, name, "left_anti").unionByName(again).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
