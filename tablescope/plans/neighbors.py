@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.scalars import similarity
-from tablescope.operators import components, graph, neighbors, paths, rows
+from tablescope.operators import components, density, graph, neighbors, paths, rows
 from tablescope.operators.stats import all_finite
 from tablescope.plans.tables import load
 from tablescope.session import cut_lineage, output_path
@@ -67,6 +67,12 @@ def points_knn_approx(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     return neighbors.knn(points, k, exact=False)
 
 
+def sky_clusters(spark: SparkSession, folder: str, radius: float = 20.0, least: int = 5) -> DataFrame:
+    """The dense groups among the sky points, whose number need not be known, and the points that stray."""
+    found = density.density_clusters(sky_points(spark, folder), radius, least)
+    return found.withColumnRenamed("id", "point_id")
+
+
 def knn_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid point with the smallest point id of its group in the neighbour graph."""
     points, edges = _knn_edges(spark, folder)
