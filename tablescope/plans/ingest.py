@@ -53,7 +53,8 @@ HEADERLESS = "headerless/"
 QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reason STRING"
 
 
-def _fields(text: Column, file_name: Column) -> Column:
+def split_by_kind(text: Column, file_name: Column) -> Column:
+    """The fields of a line: comma-separated in ``.csv`` files, else tab-separated."""
     return F.when(file_name.endswith(".csv"), split_fields(text, ",")).otherwise(
         split_fields(text, "\t")
     )
@@ -81,7 +82,7 @@ def classify(lines: DataFrame) -> DataFrame:
     fields) and ``reason`` for malformed lines.
     """
     text = strip_line_end(F.col("line"))
-    fields = _fields(text, F.col("file_name"))
+    fields = split_by_kind(text, F.col("file_name"))
     measures_ok = F.forall(F.slice(fields, 2, FIELDS - 1), is_number_text)
     reason = (
         F.when(fields.isNull(), F.lit("broken quoting"))

@@ -61,18 +61,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, *partition_by: str) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the checkpoint folder and return a plan that reads it.
 
     Used by iterative operators so plans do not grow with the number of rounds and a lost
     executor does not force recomputation from the first round.  A written table is used
     rather than ``DataFrame.checkpoint``: the planner sizes a checkpoint from the plan that
     produced it, so over many rounds of self-joins its size estimate compounds, while a
-    table is sized by its files.
+    table is sized by its files.  With ``partition_by``, reads that filter on those columns skip
+    the other rows.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -136,34 +136,10 @@ def read_delimited(
     )
 
 
-def delimited_to_parquet(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    schema: T.StructType | str | None = None,
-    sep: str = "\t",
-    header: bool = True,
-    names: Sequence[str] | None = None,
-    reshape=None,
-) -> DataFrame:
-    """Convert delimited files to Parquet, replacing the target, and return the table read back.
-
-    ``names`` renames the columns of headerless files in order; ``reshape`` (a function of a
-    DataFrame, such as a nesting by :func:`tablescope.operators.columns.nest_columns`) is
-    applied before writing.
-    """
-    df = read_delimited(spark, source, schema, sep=sep, header=header)
-    if names is not None:
-        df = df.toDF(*names)
-    if reshape is not None:
-        df = reshape(df)
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
 # ---------------------------------------------------------------- lines arriving as rows
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+#: A decimal number with optional sign, point and exponent.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_line_end(line: Column) -> Column:
@@ -198,7 +174,7 @@ def split_fields(line: Column, sep: str) -> Column:
 def is_number_text(text: Column) -> Column:
     """Empty, NaN or a decimal number (sign, point and exponent allowed), after trimming."""
     t = F.trim(text)
-    return (t == "") | (t == "NaN") | t.rlike(_NUMBER)
+    return (t == "") | (t == "NaN") | t.rlike(NUMBER)
 
 
 def number_value(text: Column) -> Column:
