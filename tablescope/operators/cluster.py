@@ -1,7 +1,6 @@
 """k-means clustering: fitting, nearest-centre assignment and cost.
 
-Fitting uses Spark ML's k-means (parallel k-means++ seeding, Lloyd iterations as distributed
-aggregations).  Assignment to a known set of centres is a pure column expression: the k
+Fitting advances all runs together (:mod:`tablescope.operators.kmeans`).  Assignment to a known set of centres is a pure column expression: the k
 squared distances are computed side by side and ``array_min`` over ``(distance, id)`` structs
 picks the nearest, ties to the lower id.  Only the k centres travel, as literals in the plan.
 """
@@ -15,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.scalars import col
+from tablescope.operators import kmeans
 from tablescope.operators.columns import check_columns
 from tablescope.operators.stats import all_finite
 
+_SPREAD = {"mean": F.avg, "deviation": F.stddev_samp, "low": F.min, "high": F.max}
+
 
 def kept_rows(columns: Sequence[str]) -> Column:
     """A row takes part when every chosen column is finite."""
@@ -76,40 +78,62 @@ def fit_best_of(
     tol: float = 1e-4,
     seed: int = 1,
 ) -> list[list[float]]:
-    """Centres of the lowest-cost of ``runs`` k-means fits (seeds ``seed``, ``seed + 1``, ...).
+    """Centres of the lowest-cost of ``runs`` k-means fits, which advance together.
 
-    The features are projected and cached once for all runs.  Centres are returned in
-    ascending lexicographic order of their coordinates, which numbers the clusters.
+    A run ends when no centre moves farther than ``tol``, or after ``max_iter`` moves.  Centres are
+    returned in ascending lexicographic order of their coordinates, which numbers the clusters.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    if runs < 1:
+        raise ValueError("runs must be at least 1")
+    check_columns(df, list(columns))
+    features = df.where(kept_rows(columns)).select(
+        *[col(c).cast("double").alias(f"f{i}") for i, c in enumerate(columns)]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        best = kmeans.cheapest(kmeans.fit_all(features, [k] * runs, max_iter, tol, seed))[k]
+    finally:
+        features.unpersist()
+    return sorted(best.centres.tolist())
+
 
+def standardised(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The kept rows' ``columns`` as ``f0``, ``f1``, ...: minus the mean, divided by the sample deviation.
+
+    Columns in which all kept rows are equal become 0.
+    """
     check_columns(df, list(columns))
-    names = [f"f{i}" for i in range(len(columns))]
-    kept = df.where(kept_rows(columns)).select(
-        *[col(c).cast("double").alias(n) for c, n in zip(columns, names)]
-    )
-    features = (
-        VectorAssembler(inputCols=names, outputCol="features")
-        .transform(kept)
-        .select("features")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    kept = df.where(kept_rows(columns)).select(*[col(c).cast("double").alias(f"f{i}") for i, c in enumerate(columns)])
+    found = kept.agg(*[f(c).alias(f"{n}_{c}") for c in kept.columns for n, f in _SPREAD.items()]).first()
+    return kept.select(*[
+        ((F.col(c) - found[f"mean_{c}"]) / found[f"deviation_{c}"]).alias(c)
+        if found[f"low_{c}"] != found[f"high_{c}"] else F.lit(0.0).alias(c)
+        for c in kept.columns
+    ])
+
+
+def compare_numbers_of_clusters(
+    df: DataFrame, columns: Sequence[str], ks: Sequence[int], runs: int = 5, max_iter: int = 300, tol: float = 0.005, seed: int = 1
+) -> DataFrame:
+    """``(k, centers, cost, silhouette, best)``: the cheapest of ``runs`` models for every number of clusters.
+
+    Rows that are finite in all ``columns`` are standardised first, and centres are in those units,
+    in ascending lexicographic order.  ``silhouette`` is the mean over rows by squared distances;
+    ``best`` marks its highest value, ties going to the smaller ``k``.  With fewer different rows than
+    ``k`` there are fewer centres, without rows none.
+    """
+    features = standardised(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best = None
-        for run in range(runs):
-            model = KMeans(
-                k=k, maxIter=max_iter, tol=tol, seed=seed + run,
-                initMode="k-means||", featuresCol="features",
-            ).fit(features)
-            run_cost = model.summary.trainingCost
-            if best is None or run_cost < best[0]:
-                best = (run_cost, [list(map(float, c)) for c in model.clusterCenters()])
+        fits = kmeans.cheapest(kmeans.fit_all(features, [k for k in ks for _ in range(runs)], max_iter, tol, seed))
+        scores = kmeans.silhouettes(features, [fits[k] for k in ks])
     finally:
         features.unpersist()
-    if best is None:
-        raise ValueError("runs must be at least 1")
-    return sorted(best[1])
+    top = min(range(len(ks)), key=lambda i: (-scores[i], ks[i]))
+    rows = [
+        (k, sorted(fits[k].centres.tolist()), float(fits[k].cost), float(scores[i]), i == top) for i, k in enumerate(ks)
+    ]
+    return df.sparkSession.createDataFrame(
+        rows, "k int, centers array<array<double>>, cost double, silhouette double, best boolean"
+    )
 
 
 def centres_frame(df: DataFrame, columns: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:

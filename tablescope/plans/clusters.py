@@ -82,6 +82,12 @@ def catalog_kmeans(
     return assigned.select("star_name", *cols, "cluster_id")
 
 
+def catalog_choose_k(spark: SparkSession, folder: str, least: int = 2, most: int = 10, runs: int = 5, seed: int = 1) -> DataFrame:
+    """How many clusters the catalog has: a model over all measures for every number, and how well each separates."""
+    df = catalog(spark, folder)
+    return cluster.compare_numbers_of_clusters(df, catalog_measures(df), range(least, most + 1), runs, seed=seed)
+
+
 # ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
 _NEAREST_GIVEN = """
