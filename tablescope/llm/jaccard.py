@@ -32,7 +32,7 @@ _ENTRY = np.dtype([("signature", "<u4"), ("node", "<i8")])
 #: Signatures handled together when looking for equal parts.
 BUCKET_SIGNATURES = 1 << 16
 #: Signatures that a task combines before it passes them on; sorting copies them several times.
-COMBINED_SIGNATURES = 500_000
+COMBINED_SIGNATURES = 200_000
 #: Shingles of the sets in one block, and members that all blocks of a large tile share.
 BLOCK_SHINGLES, SHARED_MEMBERS = 1_500_000, 48
 
