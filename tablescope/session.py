@@ -1,19 +1,24 @@
 """Session-level helpers: where checkpoints and job outputs go.
 
-Operators never change session settings.  The only exception is the checkpoint directory of
-a *local* session that has none, which tests and single-machine runs need; on a cluster the
-shared folder named by ``spark.checkpoint.dir`` must be set by whoever starts the session.
+Operators leave session settings as they are, with two exceptions.  While an intermediate table is
+written, rows travel to Python in batches of bounded size.  And a *local* session without a
+checkpoint directory gets one, which tests and single-machine runs need; on a cluster the shared
+folder named by ``spark.checkpoint.dir`` must be set by whoever starts the session.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.tablescope.output.dir"
+#: The most bytes in a batch of rows that Spark sends to Python, and what intermediate tables use.
+BATCH_BYTES_CONF, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -61,6 +66,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def bounded_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python in batches of a few megabytes while the block runs.
+
+    By default a batch holds ten thousand rows, whatever their size, and exists several times in
+    the executor and its Python worker.  The session's own setting, if smaller, stays, and it is put
+    back afterwards.
+    """
+    before = spark.conf.get(BATCH_BYTES_CONF)
+    digits = before.rstrip("bB")
+    if digits.isdigit() and int(digits) <= BATCH_BYTES:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_CONF, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_CONF, before)
+
+
 def cut_lineage(df: DataFrame, *partition_by: str) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the checkpoint folder and return a plan that reads it.
 
@@ -73,7 +98,8 @@ def cut_lineage(df: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    df.write.partitionBy(*partition_by).parquet(path)
+    with bounded_batches(spark):
+        df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
