@@ -106,3 +106,21 @@ def test_cast_column_to_decimal(spark):
     df = spark.createDataFrame([(1.23445,), (float("nan"),), (1e9,), (None,), (-2.5,)], "flux double")
     got = [r[0] for r in cast_column(df, "flux", "DECIMAL(12,4)").collect()]
     assert [None if v is None else float(v) for v in got] == [1.2345, None, None, None, -2.5]
+
+
+def test_every_series_is_one_sorted_file_with_one_header(spark, sf0001, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = str(tmp_path / "series")
+        rows = lc.light_curve_plot_export(spark, sf0001, out_dir=out).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = glob.glob(f"{out}/star_name=*/band=*/part-*")
+    assert len(files) == len({(r["star_name"], r["band"]) for r in rows}) == len({os.path.dirname(f) for f in files})
+    for file in files:
+        with open(file) as lines:
+            header, *body = lines.read().splitlines()
+        assert header == "#seq,obs_id,mjd,flux"
+        assert [int(line.split(",")[0]) for line in body] == list(range(1, len(body) + 1))
+        times = [float(line.split(",")[2]) for line in body]
+        assert times == sorted(times)
