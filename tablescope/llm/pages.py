@@ -110,6 +110,7 @@ class Page(HTMLParser):
     A branch is ``(path, presentation, content)``, all digests.  A block is ``(text, the article
     it belongs to)``; text in elements that are never part of an article makes no block.
     ``marks`` are the elements with text that are an article, named as an aside or a low branch.
+    ``story`` is the content of the longest branch without further branches.
     """
 
     def __init__(self, html: str, low: frozenset[int] = frozenset()) -> None:
@@ -118,12 +119,16 @@ class Page(HTMLParser):
         self.branches: list[tuple[int, int, int]] = []
         self.blocks: list[tuple[str, _Element | None]] = []
         self.marks: list[_Element] = []
+        self.leaves: list[_Element] = []
         self.open = [_Element("", 0, False)]
         self.words: list[str] = []
         self.feed(html)
         self.close()
         self.leave(0)
         self.flush()
+        ends = [0, *accumulate(_length(text) for text, _ in self.blocks)]
+        longest = max(self.leaves, key=lambda leaf: ends[leaf.end] - ends[leaf.start], default=self.open[0])
+        self.story = longest.text
 
     def flush(self) -> None:
         """End the current block: its white space becomes single blanks."""
@@ -142,6 +147,8 @@ class Page(HTMLParser):
             if closed.tag in CONTAINERS:
                 self.branches.append((closed.path, closed.style, closed.text))
                 closed.end = len(self.blocks)
+                if closed.end > closed.start and (not self.leaves or self.leaves[-1].end <= closed.start):
+                    self.leaves.append(closed)
                 if closed.end > closed.start and (closed.main or closed.aside or closed.low):
                     self.marks.append(closed)
             self.open[-1].text = _digest(closed.text.to_bytes(8), self.open[-1].text)
@@ -277,6 +284,11 @@ def host_of(url: Column) -> Column:
 def style_tree(pages: DataFrame) -> DataFrame:
     """``(host, path, pages, importance)`` of every branch in the style trees of all hosts.
 
+    Importance is the lower of two measures.  One weighs every distinct presentation or content once,
+    so that copies of one article do not make it boilerplate.  The other weighs every story once and
+    takes the entropy of the true shares, so that a notice does not become important through a few
+    variants.
+
     Pages without a host belong to no site.  Counts are combined before they are shuffled, so a
     host with a large part of all pages is no burden.
     """
@@ -286,32 +298,48 @@ def style_tree(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows: tuple[list, ...] = ([], [], [], [])
+                rows: tuple[list, ...] = ([], [], [], [], [])
                 for host, html in zip(part.column("host").to_pylist(), part.column("html"), strict=True):
-                    for path, style, text in Page(html.as_py()).branches:
-                        for column, value in zip(rows, (host, signed(path), signed(style), signed(text)), strict=True):
+                    page = Page(html.as_py())
+                    for branch in page.branches:
+                        for column, value in zip(rows, (host, *map(signed, (page.story, *branch))), strict=True):
                             column.append(value)
-                kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+                kinds = (pa.string(), *[pa.int64()] * 4)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(r, k) for r, k in zip(rows, kinds, strict=True)], ["host", "path", "style", "text"]
+                    [pa.array(r, k) for r, k in zip(rows, kinds, strict=True)], ["host", "story", "path", "style", "text"]
                 )
 
-    branches = (
+    branches = cut_lineage(
         pages.select(host_of(F.col("url")).alias("host"), "html")
         .where((F.col("host") != "") & F.col("html").isNotNull())
-        .mapInArrow(run, "host string, path long, style long, text long")
+        .mapInArrow(run, "host string, story long, path long, style long, text long")
+    )
+    total, distinct = F.sum("n"), F.count(F.lit(1))
+    stories = branches.groupBy("host", "story", "path").agg(F.min(F.struct("style", "text")).alias("one"))
+    # The entropy of d equal shares is ln d; of N values at most ln N.
+    by_value = _importance(branches, F.log(distinct))
+    by_story = _importance(
+        stories.select("host", "path", "one.*"), F.log(total) - F.sum(F.col("n") * F.log("n")) / total
     )
+    return by_value.unionByName(by_story).groupBy("host", "path").agg(
+        F.max("pages").alias("pages"), F.min("importance").alias("importance")
+    )
+
+
+def _importance(branches: DataFrame, entropy: Column) -> DataFrame:
+    """``(host, path, pages, importance)``: the entropy of presentation or content, relative to the largest possible.
+
+    ``entropy`` is an aggregate over the values' counts ``n``.  Branches on fewer than
+    ``LEAST_PAGES`` pages are important.
+    """
     seen = branches.select("host", "path", F.explode(F.array(
         F.struct(F.lit("style").alias("kind"), F.col("style").alias("value")),
         F.struct(F.lit("text").alias("kind"), F.col("text").alias("value")),
     )).alias("v")).groupBy("host", "path", "v.kind", "v.value").agg(F.count(F.lit(1)).alias("n"))
-    # Each distinct value weighs the same, so copies of one article do not make it boilerplate:
-    # the entropy of d equal shares is ln d, and at most ln N for N pages.
-    total, distinct = F.sum("n"), F.count(F.lit(1))
-    entropy = F.when(total > 1, F.log(distinct) / F.log(total)).otherwise(1.0)
+    total = F.sum("n")
     return (
         seen.groupBy("host", "path", "kind")
-        .agg(total.alias("pages"), entropy.alias("entropy"))
+        .agg(total.alias("pages"), F.when(total >= LEAST_PAGES, entropy / F.log(total)).otherwise(1.0).alias("entropy"))
         .groupBy("host", "path")
         .agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
     )
@@ -320,12 +348,13 @@ def style_tree(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages(page_id, url, html)``.
 
-    Whole pages are read.  Null and empty pages give '', repeated rows repeated rows.  Other
+    Whole pages are read.  Null and empty pages give '', repeated rows repeated rows.  What a site
+    repeats is known from ``LEAST_PAGES`` pages on; smaller sites rely on tags and names.  Other
     columns are not read.
     """
     low = cut_lineage(
         style_tree(pages)
-        .where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+        .where(F.col("importance") < LEAST_IMPORTANCE)
         .groupBy("host")
         .agg(F.collect_list("path").alias("low"), F.count(F.lit(1)).alias("branches"))
     )

@@ -135,3 +135,17 @@ def test_a_column_named_digest_survives(spark, sf0001):
         after = stage(spark, docs, sf0001)
         assert after.columns == docs.columns, name
         assert after.where("Digest = 'own'").count() == after.count() > 0, name
+
+
+def test_a_notice_with_a_few_variants_goes(spark):
+    body = "<body><div class=box>Read us daily{1}</div><div class=story><p>Story {0} is long</p><p>and all about {0}</p></div>"
+    rows = [(i, "http://a.example/", body.format(i, f", edition {i}" if i % 20 == 0 else "")) for i in range(1000)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(table).collect()}
+    assert got == {i: f"Story {i} is long\n\nand all about {i}" for i in range(1000)}
+
+
+def test_a_very_long_page_is_kept_whole():
+    story = [f"Paragraph {i} of a page made up for the test" for i in range(60_000)]
+    page = "<body><nav>Menu</nav><article>" + "".join(f"<p>{p}</p>" for p in story) + "</article>"
+    assert pages.main_text(page) == "\n\n".join(story)
