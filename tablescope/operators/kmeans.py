@@ -12,7 +12,7 @@ rows are picked by their weight.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -205,10 +205,10 @@ def silhouettes(features: DataFrame, fits: Sequence[Fit]) -> list[float]:
     return [found.get(m, 0.0) for m in range(len(fits))]
 
 
-def cheapest(fits: Sequence[Fit], key: Callable[[Fit], int] = lambda fit: fit.k) -> dict[int, Fit]:
+def cheapest(fits: Sequence[Fit]) -> dict[int, Fit]:
     """The model of lowest cost for every number of clusters."""
     best: dict[int, Fit] = {}
     for fit in fits:
-        if key(fit) not in best or fit.cost < best[key(fit)].cost:
-            best[key(fit)] = fit
+        if fit.k not in best or fit.cost < best[fit.k].cost:
+            best[fit.k] = fit
     return best
