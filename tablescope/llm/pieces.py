@@ -6,7 +6,8 @@ pair is merged, its new neighbours enter the agenda, and stale entries are skipp
 Characters outside the vocabulary become byte pieces.
 
 No piece continues past the start of a run of blanks, so a text falls apart into segments
-that merge independently: recurring segments are merged once per worker process and remembered.
+that merge independently: recurring segments are merged once per worker process and remembered, until the
+worker has had nothing to encode for a while.
 Segments that are new in an Arrow batch are also encoded by the sentencepiece library, and
 any difference is an error, so a vocabulary this code does not understand cannot pass
 silently.
@@ -14,20 +15,22 @@ silently.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tablescope.llm.workers import Kept
+
 BLANK = "▁"
 #: Segments in one generation of those remembered (there are two), and the longest one worth it.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 REMEMBERED_CHARS = 48
 #: Segments of up to so many characters keep their agenda as a list in text order.
 SHORT_CHARS = 40
@@ -59,11 +62,10 @@ class PieceCodec:
             raise ValueError("pieces that span words are not supported")
         alone = not any("\n" in p for p in longer)
         # A line break that no longer piece contains merges with nothing: a segment of its own.
-        self.segments = re.compile(
-            f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+" if alone else f"{BLANK}*[^{BLANK}]+|{BLANK}+"
-        ).findall
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.segments = re.compile("\n| *[^ \n]+| +" if alone else " *[^ ]+| +").findall
+        # Segments are remembered with plain blanks and packed ids, which take half the memory.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, segment: str) -> tuple[int, ...]:
         """The ids of one segment, by merging the best pair on the agenda until none is left."""
@@ -123,20 +125,21 @@ class PieceCodec:
                     heapq.heappush(agenda, (rank[wider], previous, left, wider))
         return [symbol for symbol in symbols if symbol is not None]
 
-    def encode_batch(self, texts: list[str | None]) -> Iterator[list[tuple[int, ...]]]:
-        """For every text, the ids of its segments in order; new segments are checked.
+    def encode_batch(self, texts: list[str | None]) -> Iterator[bytes]:
+        """For every text, its ids in order as 32-bit integers; new segments are checked.
 
         Once a generation of remembered segments is full, those of the one before are forgotten
         unless they have been met again meanwhile.
         """
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
         known, fresh = self.known, []
         for text in texts:
             if not text:
-                yield []
+                yield b""
                 continue
-            parts = self.segments(BLANK + text.replace(" ", BLANK))
+            if len(known) > REMEMBERED:
+                known, self.older = {}, known
+                self.known = known
+            parts = self.segments(" " + text.replace(BLANK, " "))
             got = list(map(known.get, parts))
             if None in got:
                 for at, ids in enumerate(got):
@@ -145,15 +148,17 @@ class PieceCodec:
                     part = parts[at]
                     ids = known.get(part) or self.older.get(part)
                     if ids is None:
-                        ids = self.merge(part)
-                        fresh.append((part, ids))
+                        segment = part.replace(" ", BLANK)
+                        merged = self.merge(segment)
+                        fresh.append((segment, merged))
+                        ids = array("i", merged).tobytes()
                     if len(part) <= REMEMBERED_CHARS:
                         known[part] = ids
                     got[at] = ids
                 if len(fresh) >= 4096:
                     self.check(fresh)
                     fresh = []
-            yield got
+            yield b"".join(got)
         self.check(fresh)
 
     def check(self, merged: list[tuple[str, tuple[int, ...]]]) -> None:
@@ -199,10 +204,12 @@ class PieceCodec:
         return piece != self.unknown and self.surface[piece][:1] == " " and piece not in self.byte_of
 
 
-@functools.lru_cache(maxsize=1)
-def codec_of(model: bytes) -> PieceCodec:
+_CODEC = Kept(PieceCodec)
+
+
+def codec_of(model: bytes) -> AbstractContextManager[PieceCodec]:
     """The codec of a vocabulary, shared by the tasks that a worker process runs one after another."""
-    return PieceCodec(model)
+    return _CODEC.using(model)
 
 
 def _from_bytes(raw: bytearray) -> str:
@@ -225,19 +232,16 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(model)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                flat, sizes = [np.empty(0, np.int32)], [0]
-                for segments in codec.encode_batch(part.column("text").to_pylist()):
-                    ids = np.fromiter(chain.from_iterable(segments), np.int32)
-                    flat.append(ids)
-                    sizes.append(len(ids))
-                ids = pa.ListArray.from_arrays(
-                    pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(flat))
-                )
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+        with codec_of(model) as codec:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 1000):
+                    part = batch.slice(at, 1000)
+                    packed = list(codec.encode_batch(part.column("text").to_pylist()))
+                    bounds = np.cumsum([0, *map(len, packed)]) // 4
+                    ids = pa.ListArray.from_arrays(
+                        pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32))
+                    )
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, out)
 
@@ -247,17 +251,17 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     out = T.StructType([*encoded.select("doc_id", "ids").schema, T.StructField("text", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(model)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                column = part.column("ids")
-                values = column.values.to_numpy(zero_copy_only=False)
-                bounds = column.offsets.to_numpy()
-                texts = [codec.decode(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), column, pa.array(texts, pa.string())],
-                    ["doc_id", "ids", "text"],
-                )
+        with codec_of(model) as codec:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 1000):
+                    part = batch.slice(at, 1000)
+                    column = part.column("ids")
+                    values = column.values.to_numpy(zero_copy_only=False)
+                    bounds = column.offsets.to_numpy()
+                    texts = [codec.decode(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), column, pa.array(texts, pa.string())],
+                        ["doc_id", "ids", "text"],
+                    )
 
     return encoded.select("doc_id", "ids").mapInArrow(run, out)

@@ -115,12 +115,14 @@ def test_pieces_equal_the_library_and_decode(docs, odd_rows):
     assert sorted((str(r["doc_id"]), r["ids"], r["text"]) for r in got) == sorted(wanted)
 
 
-def test_pieces_of_random_characters():
+@pytest.mark.parametrize("remembered", [3, pieces.REMEMBERED])
+def test_pieces_of_random_characters(monkeypatch, remembered):
+    monkeypatch.setattr(pieces, "REMEMBERED", remembered)  # forgetting changes nothing
     codec = pieces.PieceCodec(piece_model())
     rng = random.Random(1)
     parts = [*" ▁\n\t.aeß漢字😀\x00�", "the", "   ", "<s>", "<0x0A>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
-    ids = [[i for segment in text for i in segment] for text in codec.encode_batch(texts)]
+    ids = [np.frombuffer(packed, np.int32).tolist() for packed in codec.encode_batch(texts)]
     assert ids == codec.library.encode(texts)
     assert [codec.decode(np.array(i, np.int32)) for i in ids] == codec.library.decode(ids)
 
