@@ -81,9 +81,9 @@ def band_parts(size: int, percent: int) -> tuple[int, int]:
 def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a sorted set's parts, in its own size band and in that of larger partners.
 
-    Parts with fewer than two shingles say little.  A set with at most ``spare`` of them leaves
-    them out, since it shares more parts than that with any partner; otherwise it leaves out
-    its empty parts, if those are at most ``spare``.
+    A set leaves out the ``spare`` parts that say least: those with the fewest shingles, then those
+    with the smallest signatures.  Both rules look at the part alone, and linked sets have more than
+    ``spare`` equal parts, so the best of these stays in either set.
     """
     n, out = len(hashes), []
     total = np.zeros(n + 1, np.uint64)
@@ -96,11 +96,8 @@ def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
         edges = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
         own = total[edges[1:]] - total[edges[:-1]]
         own = mix(own + (np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32)) * _STEP)
-        held = np.diff(edges)
-        for least in (2, 1, 0):
-            if (held < least).sum() <= spare:
-                out.append(own[held >= least])
-                break
+        worth = np.diff(edges).astype(np.uint64) << np.uint64(40) | own >> np.uint64(24)
+        out.append(own[np.argpartition(worth, spare)[spare:]])
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
