@@ -86,9 +86,13 @@ def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The texts as piece ids, with what the ids decode to."""
+    """The texts as piece ids, with what the ids decode to.
+
+    The ids are written before they are decoded, so that a task never needs two Python workers,
+    each with the vocabulary, at a time.
+    """
     model = piece_model()
-    decoded = pieces.decode_documents(pieces.encode_documents(docs, model), model)
+    decoded = pieces.decode_documents(cut_lineage(pieces.encode_documents(docs, model)), model)
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "text")
 
 
