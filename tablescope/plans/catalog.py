@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import columns, rows, stats
+from tablescope.operators import columns, grids, rows, stats
 from tablescope.plans.tables import load
 from tablescope.session import cut_lineage, output_path
 
@@ -233,6 +233,25 @@ def catalog_plot_series(
 
 # ---------------------------------------------------------------- the same results as SQL (DuckDB), for tests
 
+def catalog_density_plots(
+    spark: SparkSession, folder: str, bins: int = 50, out_dir: str | None = None
+) -> DataFrame:
+    """Stars in each cell of a grid, for every measure against every other and against itself.
+
+    Writes the counts as plot data and the edges of every measure's bins under ``out_dir``.
+    """
+    from tablescope.sources import delimited
+
+    target = out_dir or output_path(spark, "density_plots")
+    df = catalog(spark, folder)
+    measures = catalog_measures(df)
+    ranges = grids.value_ranges(df, measures)
+    counts = cut_lineage(grids.count_in_cells(df, measures, ranges, bins))
+    delimited.write_delimited(counts, f"{target}/counts", header_prefix="#")
+    delimited.write_delimited(grids.bin_edges(df, ranges, bins), f"{target}/edges", header_prefix="#")
+    return counts
+
+
 PEARSON_PAIRS_SQL = """
 WITH kept AS (
   SELECT mass AS m0, metallicity AS m1, logg AS m2, spectral_type AS m3, distance AS m4,
