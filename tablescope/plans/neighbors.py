@@ -1,7 +1,7 @@
 """Neighbour-graph jobs over the sky points and the star catalog.
 
 A sky point takes part when its coords array has exactly three elements, all non-null and
-finite.  The neighbour graph links every point to its k nearest others (exact grid search,
+finite.  The neighbour graph links every point to its k nearest others (exact tree search,
 see :mod:`tablescope.operators.neighbors`); the graph jobs then reuse the graph operators.
 """
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tablescope.operators import neighbors
@@ -33,6 +34,33 @@ def test_exact_knn_equals_brute_force_with_copies_and_blobs(spark):
         assert_same_rows(got, _brute(pts, k))
 
 
+def test_many_leaves_with_a_blob_a_lattice_copies_and_one_point_very_far_away(spark):
+    rng = np.random.default_rng(11)
+    at = np.concatenate([
+        rng.uniform(-500, 500, (2500, 3)), rng.normal(3, 0.01, (1500, 3)), rng.integers(0, 8, (900, 3)) * 10.0,
+        np.full((12, 3), 5.0), [[1e12, 0.0, 0.0]],
+    ])
+    rows = [(i, p, "a" if i % 10 else "b") for i, p in enumerate(at.tolist())]
+    df = spark.createDataFrame(rows, "id BIGINT, p ARRAY<DOUBLE>, name STRING").repartition(5)
+    tree = neighbors.Tree.fit({0: at}, 64)
+    leaf = tree.leaves(at, np.zeros(len(at), int))
+    assert len(np.unique(leaf)) > 20 and np.bincount(leaf).max() < 400
+
+    def brute(ids):
+        out = []
+        for i in ids:
+            gap = at[ids] - at[i]
+            away = np.sqrt(gap[:, 0] ** 2 + gap[:, 1] ** 2 + gap[:, 2] ** 2)
+            nearest = [j for j in np.lexsort((ids, away))[:20] if ids[j] != i][:5]
+            out += [(int(i), int(ids[j]), float(away[j])) for j in nearest]
+        return out
+
+    every = np.arange(len(at))
+    assert_same_rows(neighbors.knn(df.drop("name"), 5), brute(every))
+    want = [(*e, "a") for e in brute(every[every % 10 > 0])] + [(*e, "b") for e in brute(every[every % 10 == 0])]
+    assert_same_rows(neighbors.knn(df, 5, group="name"), want)
+
+
 def test_tiny_groups_get_n_minus_one_edges(spark):
     df = spark.createDataFrame([(1, [0.0, 0.0, 0.0]), (2, [1.0, 0.0, 0.0])], "id BIGINT, p ARRAY<DOUBLE>")
     assert sorted(tuple(r) for r in neighbors.knn(df, 5).collect()) == [(1, 2, 1.0), (2, 1, 1.0)]
