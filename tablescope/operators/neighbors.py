@@ -106,7 +106,7 @@ class Tree:
         gaps = np.zeros(points.shape)  # per axis, how far the node lies from the point
         other = np.zeros(len(points), bool)
         done = []
-        while len(row):
+        while len(row) or not done:
             leaf = self.axis[node] < 0
             done.append((row[leaf], node[leaf], np.sqrt((gaps[leaf] ** 2).sum(axis=1)), other[leaf]))
             row, node, gaps, other = row[~leaf], node[~leaf], gaps[~leaf], other[~leaf]

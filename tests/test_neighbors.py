@@ -61,6 +61,19 @@ def test_many_leaves_with_a_blob_a_lattice_copies_and_one_point_very_far_away(sp
     assert_same_rows(neighbors.knn(df, 5, group="name"), want)
 
 
+def test_many_small_groups_beside_a_large_one(spark):
+    rng = np.random.default_rng(3)
+    at = rng.normal(0, 9, (6000, 3)).tolist()
+    names = ["large"] * 2400 + [f"small {i // 3}" for i in range(3600)]
+    df = spark.createDataFrame(list(zip(range(6000), at, names)), "id BIGINT, p ARRAY<DOUBLE>, name STRING")
+    want = []
+    for start in range(2400, 6000, 3):
+        want += [(*e, names[start]) for e in _brute(list(zip(range(start, start + 3), at[start:start + 3])), 5)]
+    got = neighbors.knn(df, 5, group="name")
+    assert_same_rows(got.where("name != 'large'"), want)
+    assert got.where("name = 'large'").count() == 2400 * 5
+
+
 def test_tiny_groups_get_n_minus_one_edges(spark):
     df = spark.createDataFrame([(1, [0.0, 0.0, 0.0]), (2, [1.0, 0.0, 0.0])], "id BIGINT, p ARRAY<DOUBLE>")
     assert sorted(tuple(r) for r in neighbors.knn(df, 5).collect()) == [(1, 2, 1.0), (2, 1, 1.0)]
