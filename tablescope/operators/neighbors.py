@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 from tablescope.functions.scalars import similarity
 from tablescope.session import cut_lineage, cut_lineage_counting
 
-#: One target in so many is sampled for the cuts of the tree.
-SAMPLED = 32
+#: One target in so many is sampled for the cuts of the tree, and a leaf keeps so many of the sample, or k + 1.
+SAMPLED, LEAF_SAMPLE = 32, 8
 #: Leaves that a point visits in its first round away from its own; each later round allows eight times as many.
 FIRST_VISITS = 8
 #: Distances computed at once, and the points whose leaves are looked up at once.
-_BLOCK, _LOOKUPS = 1 << 20, 512
+_BLOCK, _LOOKUPS = 1 << 14, 512
 _NEAR = "near ARRAY<STRUCT<distance: DOUBLE, dst: BIGINT>>"
 _NOTHING = (np.empty(0, int), np.empty(0), np.empty(0, int))
 _NEAR_TYPE = pa.list_(pa.struct([("distance", pa.float64()), ("dst", pa.int64())]))
@@ -201,7 +201,7 @@ def knn(points: DataFrame, k: int, group: str | None = None, exact: bool = True)
     targets, crowded = cut_lineage_counting(ranked, F.col("r") == k + 1)
 
     # 2. the tree, and the leaf of every target.
-    least = max(SAMPLED, k + 1)
+    least = max(LEAF_SAMPLE, k + 1)
     tree, shared = _fit(targets, least)
     kind = pts.schema["g"].dataType.simpleString()
     placed = cut_lineage(_placed(targets.select("id", "g", "p"), tree, shared, dims, kind))
