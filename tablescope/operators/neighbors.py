@@ -32,6 +32,8 @@ from tablescope.session import cut_lineage, cut_lineage_counting
 
 #: One target in so many is sampled for the cuts of the tree, and a leaf keeps so many of the sample, or k + 1.
 SAMPLED, LEAF_SAMPLE = 32, 8
+#: About how many points :func:`regions` puts into a region, at most twice as many.
+REGION_POINTS = 50_000
 #: Leaves that a point visits in its first round away from its own; each later round allows eight times as many.
 FIRST_VISITS = 8
 #: Distances computed at once, and the points whose leaves are looked up at once.
@@ -305,6 +307,17 @@ def _placed(targets: DataFrame, tree: Tree, shared: int, dims: int, kind: str) -
     )
 
 
+def regions(points: DataFrame) -> DataFrame:
+    """``(id, region)`` of every point of ``points(id, p)``: compact parts of space with about equally many points."""
+    sample = points.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).select("p").toArrow()
+    if not len(sample):
+        return points.select("id", F.lit(0).cast("bigint").alias("region"))
+    dims = len(sample["p"][0])
+    tree = Tree.fit({0: _matrix(sample["p"], dims)}, REGION_POINTS // SAMPLED)
+    grouped = points.select("id", F.lit(0).cast("bigint").alias("g"), "p")
+    return _placed(grouped, tree, 1, dims, "bigint").select("id", F.col("tile").alias("region"))
+
+
 def _within_reach(found: DataFrame, tree: Tree, allowed: int, dims: int, kind: str, k: int) -> DataFrame:
     """The points with the next ``tiles`` that may hold nearer neighbours, at most ``allowed``.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +66,106 @@ def shortest_paths(
     raise RuntimeError(f"shortest paths did not converge in {max_rounds} rounds")
 
 
+_REACHED = "region BIGINT, vertex_id BIGINT, distance DOUBLE, hops BIGINT, waits BOOLEAN"
+
+
+def _first_of_each(vertex: np.ndarray, distance: np.ndarray, hops: np.ndarray) -> np.ndarray:
+    """The rows with the least distance, then the fewest hops, of every vertex."""
+    order = np.lexsort((hops, distance, vertex))
+    first = np.ones(len(order), bool)
+    first[1:] = vertex[order][1:] != vertex[order][:-1]
+    return order[first]
+
+
+def _follow(links: pa.Table, reached: pa.Table) -> pa.Table:
+    """Follow all paths within one region to their ends, and name the vertices they reach outside it."""
+    if not len(reached):
+        return reached
+    region = reached["region"][0].as_py()
+    src, dst, to, weight = (links[c].to_numpy() for c in ("src", "dst", "to", "weight"))
+    seen, at, far, waits = (reached[c].to_numpy() for c in ("vertex_id", "distance", "hops", "waits"))
+    inside = to == region
+    ids = np.unique(np.concatenate([src, dst[inside], seen]))
+    order = np.argsort(src, kind="stable")
+    src, dst, to, weight, inside = src[order], dst[order], to[order], weight[order], inside[order]
+    starts, ends = np.searchsorted(src, ids), np.searchsorted(src, ids, side="right")
+    target = np.where(inside, np.searchsorted(ids, dst), -1)
+
+    distance, hops = np.full(len(ids), np.inf), np.full(len(ids), np.iinfo(np.int64).max)
+    place = np.searchsorted(ids, seen)
+    known = ~waits
+    distance[place[known]], hops[place[known]] = at[known], far[known]
+    improved = np.zeros(len(ids), bool)
+    vertex, away, count = place[waits], at[waits], far[waits]
+    while len(vertex):
+        best = _first_of_each(vertex, away, count)
+        vertex, away, count = vertex[best], away[best], count[best]
+        better = (away < distance[vertex]) | ((away == distance[vertex]) & (count < hops[vertex]))
+        vertex = vertex[better]
+        distance[vertex], hops[vertex], improved[vertex] = away[better], count[better], True
+        link, source = _links_of(vertex, starts, ends)
+        link, source = link[inside[link]], source[inside[link]]
+        vertex, away, count = target[link], distance[source] + weight[link], hops[source] + 1
+
+    link, source = _links_of(np.flatnonzero(improved), starts, ends)
+    link, source = link[~inside[link]], source[~inside[link]]
+    away, count = distance[source] + weight[link], hops[source] + 1
+    best = _first_of_each(dst[link], away, count)
+    own = np.flatnonzero(hops < np.iinfo(np.int64).max)
+    return pa.table({
+        "region": np.concatenate([np.full(len(own), region), to[link][best]]),
+        "vertex_id": np.concatenate([ids[own], dst[link][best]]),
+        "distance": np.concatenate([distance[own], away[best]]),
+        "hops": np.concatenate([hops[own], count[best]]),
+        "waits": np.arange(len(own) + len(best)) >= len(own),
+    })
+
+
+def _links_of(vertex: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(link, vertex)`` for every link that leaves the vertices; a vertex has the links from its start to its end."""
+    counts = ends[vertex] - starts[vertex]
+    before = np.cumsum(counts) - counts
+    return np.arange(counts.sum()) + np.repeat(starts[vertex] - before, counts), np.repeat(vertex, counts)
+
+
+def shortest_distances(
+    origins: DataFrame, edges: DataFrame, regions: DataFrame, max_rounds: int = 100000
+) -> DataFrame:
+    """``(vertex_id, distance, hops)`` of least-weight directed paths, for every reached vertex.
+
+    Takes what :func:`shortest_paths` takes, and ``regions(id, region)`` for every vertex.  A round
+    follows paths through whole regions, one task each, and hands on those that leave; so
+    there are as many rounds as a path crosses borders, not as it has edges.  The result does not
+    depend on the regions, but they should hold vertices that are linked with each other.
+    """
+    here = regions.select(F.col("id").alias("src"), "region")
+    there = regions.select(F.col("id").alias("dst"), F.col("region").alias("to"))
+    links = cut_lineage(
+        edges.select("src", "dst", F.col("weight").cast("double").alias("weight"))
+        .join(here, "src").join(there, "dst").select("region", "src", "dst", "to", "weight").repartition("region"),
+        "region",
+    )
+    reached, waiting = cut_lineage_counting(
+        origins.join(regions.withColumnRenamed("id", "vertex_id"), "vertex_id").select(
+            "region", "vertex_id", F.lit(0.0).alias("distance"), F.lit(0).cast("bigint").alias("hops"),
+            F.lit(True).alias("waits"),
+        ),
+        F.lit(True),
+    )
+    for _ in range(max_rounds):
+        if not waiting:
+            return reached.select("vertex_id", "distance", "hops")
+        entered = [r["region"] for r in reached.where("waits").select("region").distinct().collect()]
+        active = F.col("region").isin(entered)
+        followed = (
+            links.where(active).groupBy("region")
+            .cogroup(reached.where(active).groupBy("region"))
+            .applyInArrow(_follow, _REACHED)
+        )
+        reached, waiting = cut_lineage_counting(reached.where(~active).unionByName(followed), F.col("waits"))
+    raise RuntimeError(f"shortest distances did not converge in {max_rounds} rounds")
+
+
 def minimum_spanning_forest(
     edges: DataFrame, max_rounds: int = 64
 ) -> DataFrame:

@@ -95,8 +95,8 @@ def knn_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Least total distance and fewest hops from the smallest point id along directed edges."""
     points, edges = _knn_edges(spark, folder)
     origin = points.agg(F.min("id").alias("vertex_id"))
-    reached = paths.shortest_paths(
-        origin, edges.select("src", "dst", F.col("distance").alias("weight"))
+    reached = paths.shortest_distances(
+        origin, edges.select("src", "dst", F.col("distance").alias("weight")), cut_lineage(neighbors.regions(points))
     )
     return points.select(F.col("id").alias("vertex_id")).join(reached, "vertex_id", "left").select(
         F.col("vertex_id").alias("point_id"), "distance", F.col("hops").cast("int").alias("hops")

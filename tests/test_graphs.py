@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablescope.operators import components, paths
 from tablescope.plans import graphs
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -214,3 +214,22 @@ def test_components_are_the_same_with_and_without_rounds(spark):
         for a, b in pairs:
             smallest[a] = smallest[b] = min(smallest[a], smallest[b])
     assert {r["id"]: r["component"] for r in rounds.collect()} == smallest
+
+
+def test_shortest_distances_over_borders_equal_shortest_paths(spark):
+    rng = random.Random(4)
+    edges = [(rng.randrange(60), rng.randrange(60), float(rng.randrange(4))) for _ in range(170)]
+    edges += [(i, i + 1, 1.0) for i in range(100, 180)] + [(5, 100, 0.0)]
+    links = spark.createDataFrame(edges, "src BIGINT, dst BIGINT, weight DOUBLE")
+    origin = spark.createDataFrame([(edges[0][0],)], "vertex_id BIGINT")
+    ids = [(i, i % 3 if i < 60 else i // 20) for i in range(181)]
+    want = rows_of(tuple(r) for r in paths.shortest_paths(origin, links).select("vertex_id", "distance", "hops").collect())
+    got = paths.shortest_distances(origin, links, spark.createDataFrame(ids, "id BIGINT, region BIGINT"))
+    assert rows_of(tuple(r) for r in got.collect()) == want
+
+
+def test_a_long_chain_takes_as_many_rounds_as_it_crosses_borders(spark):
+    links = spark.range(300).selectExpr("id AS src", "id + 1 AS dst", "1.0D AS weight")
+    regions = spark.range(301).selectExpr("id", "id DIV 101 AS region")
+    got = paths.shortest_distances(spark.range(1).toDF("vertex_id"), links, regions, max_rounds=4)
+    assert got.where("distance = vertex_id AND hops = vertex_id").count() == 301
