@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.operators.components import root_components
+from tablescope.operators.components import FEW_EDGES, root_components, smallest_reachable
 from tablescope.session import cut_lineage, cut_lineage_counting
 
 
@@ -166,8 +168,39 @@ def shortest_distances(
     raise RuntimeError(f"shortest distances did not converge in {max_rounds} rounds")
 
 
+def _forest_in_one_task(live: DataFrame) -> DataFrame:
+    """The picks ``e`` of all rounds that are left for the edges ``live(ca, cb, e)`` between components."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        weight, a, b, ca, cb = (table[c].to_numpy() for c in ("w", "a", "b", "ca", "cb"))
+        order = np.lexsort((b, a, weight))
+        ends = np.unique(np.concatenate([ca[order], cb[order]]), return_inverse=True)[1].reshape(2, -1)
+        edge = np.arange(len(order))  # by rank, so the first edge at a component is its lightest
+        picked = []
+        while len(edge):
+            both, twice = np.concatenate(ends), np.concatenate([edge, edge])
+            lightest = np.full(both.max() + 1, len(order))
+            np.minimum.at(lightest, both, twice)
+            chosen = np.unique(lightest[lightest < len(order)])
+            picked.append(chosen)
+            at = np.searchsorted(edge, chosen)
+            ids, roots = smallest_reachable(ends[0][at], ends[1][at])
+            root = np.arange(both.max() + 1)
+            root[ids] = roots
+            ends = root[ends]
+            apart = ends[0] != ends[1]
+            ends, edge = ends[:, apart], edge[apart]
+        rows = order[np.concatenate(picked)] if picked else order
+        yield pa.RecordBatch.from_arrays([pa.array(v[rows]) for v in (weight, a, b)], ["w", "a", "b"])
+
+    plain = live.select("e.w", "e.a", "e.b", "ca", "cb").coalesce(1)
+    found = plain.mapInArrow(run, "w DOUBLE, a BIGINT, b BIGINT")
+    return found.select(F.struct("w", "a", "b").alias("e"))
+
+
 def minimum_spanning_forest(
-    edges: DataFrame, max_rounds: int = 64
+    edges: DataFrame, max_rounds: int = 64, few_edges: int = FEW_EDGES
 ) -> DataFrame:
     """Minimum spanning forest of undirected ``edges(a, b, weight)``, returned as ``(a, b, weight)``.
 
@@ -178,7 +211,8 @@ def minimum_spanning_forest(
     root.  Edges inside a merged component are dropped and only the lightest edge between two
     components survives.  The result equals Kruskal's: an edge is kept unless lighter kept
     edges already connect its ends.  Components at least halve every round, so rounds are
-    O(log V), and each round is cut from the lineage by a reliable checkpoint.
+    O(log V), and each round is cut from the lineage by a reliable checkpoint.  Once at most
+    ``few_edges`` edges are left, a single task does the remaining rounds.
     """
     rank = F.struct(F.col("weight").cast("double").alias("w"), F.col("a"), F.col("b"))
     pairs = edges.where(F.col("a") != F.col("b")).select(
@@ -192,6 +226,9 @@ def minimum_spanning_forest(
     for _ in range(max_rounds):
         if remaining == 0:
             break
+        if remaining <= few_edges:
+            kept.append(cut_lineage(_forest_in_one_task(live)))
+            break
         offers = live.select(F.col("ca").alias("c"), F.col("cb").alias("o"), "e").unionByName(
             live.select(F.col("cb").alias("c"), F.col("ca").alias("o"), "e")
         )

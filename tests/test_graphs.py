@@ -233,3 +233,12 @@ def test_a_long_chain_takes_as_many_rounds_as_it_crosses_borders(spark):
     regions = spark.range(301).selectExpr("id", "id DIV 101 AS region")
     got = paths.shortest_distances(spark.range(1).toDF("vertex_id"), links, regions, max_rounds=4)
     assert got.where("distance = vertex_id AND hops = vertex_id").count() == 301
+
+
+def test_spanning_forest_is_the_same_with_and_without_a_last_task(spark):
+    rng = random.Random(8)
+    edges = [(rng.randrange(90), rng.randrange(90), float(rng.randrange(5))) for _ in range(200)]
+    frame = spark.createDataFrame(edges, "a BIGINT, b BIGINT, weight DOUBLE")
+    want = rows_of(tuple(r) for r in paths.minimum_spanning_forest(frame, few_edges=0).collect())
+    for few in (60, 1000):
+        assert rows_of(tuple(r) for r in paths.minimum_spanning_forest(frame, few_edges=few).collect()) == want
