@@ -69,6 +69,19 @@ def test_similar_groups_match_all_pairs(docs, odd_rows, monkeypatch, width, perc
     assert sorted(got) == sorted((i, len(s), group[i]) for i, s in keyed)
 
 
+def test_texts_that_quote_one_passage_are_not_compared_in_blocks(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("different texts were compared block by block")
+
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 900)
+    monkeypatch.setattr(jaccard, "_links_across_blocks", refuse)
+    passage = " ".join(f"quoted{i}" for i in range(60))
+    rows = [(i, " ".join(f"own{i}x{j}" for j in range(40)) + " " + passage) for i in range(30)]
+    rows.append((99, rows[7][1] + " more"))
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(30)} | {99: 7}
+
+
 def test_null_ids_keep_their_row(docs, odd_rows):
     assert jaccard.similar_groups(docs).count() == len(odd_rows)
 
