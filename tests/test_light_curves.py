@@ -124,3 +124,9 @@ def test_every_series_is_one_sorted_file_with_one_header(spark, sf0001, tmp_path
         assert [int(line.split(",")[0]) for line in body] == list(range(1, len(body) + 1))
         times = [float(line.split(",")[2]) for line in body]
         assert times == sorted(times)
+
+
+def test_many_short_series_are_written_by_several_tasks(spark, sf0001, tmp_path):
+    lc.light_curve_plot_export(spark, sf0001, out_dir=str(tmp_path / "series"))
+    files = glob.glob(f"{tmp_path}/series/star_name=*/band=*/part-*")
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
