@@ -11,10 +11,14 @@ cluster, so dense places need no list of pairs:
    within the radius as a whole add their count; only cells that the radius cuts are
    compared point by point.
 2. Two cells are linked if any two of their core points are close.  The boxes around their
-   points settle most pairs.  What is left is cut into halves along every axis and settled part
-   by part, until a link is found, nothing can be close, or so few points are left that
-   comparing them all is cheap.
+   points and one core point of each settle most pairs, and cells that are connected through
+   others need no link of their own.  What is left is cut into halves along every axis and
+   settled part by part, until a link is found, nothing can be close, or so few points are left
+   that comparing them all is cheap.
 3. Linked cells are joined into connected components.
+
+Neighbouring cells meet in blocks of cells: a cell is copied to the few blocks that it can reach,
+and what looks for its neighbours is not copied at all.
 """
 
 from __future__ import annotations
@@ -70,11 +74,21 @@ def _box(dims: int) -> list[Column]:
     ]
 
 
-def _around(dims: int, half: bool = False) -> Column:
-    """The cells that can hold a point close to one in ``cell``; with ``half`` each pair of cells only once."""
+def _with_near_cells(rows: DataFrame, at: str, cells: DataFrame, dims: int) -> DataFrame:
+    """Rows, which lie in the cell ``at``, each with all of ``cells(cell, ...)`` that can hold a point close to it.
+
+    Some cells further away come along.
+    """
     reach = math.isqrt(dims) + 1
-    steps = [s for s in product(range(-reach, reach + 1), repeat=dims) if not half or s > (0,) * dims]
-    return F.explode(F.array(*[F.array(*[F.col("cell")[i] + d for i, d in enumerate(s)]) for s in steps]))
+    bits = (2 * reach - 1).bit_length()  # blocks so wide that a cell reaches at most two along an axis
+
+    def block(name: str, steps: tuple[int, ...]) -> Column:
+        return F.array(*[F.shiftright(F.col(name)[i] + step, bits) for i, step in enumerate(steps)])
+
+    reached = F.array_distinct(F.array(*[block("cell", steps) for steps in product((-reach, reach), repeat=dims)]))
+    # Copied cells are many more than the planner expects, so they must not be broadcast.
+    copies = cells.withColumn("block", F.explode(reached)).hint("merge")
+    return rows.withColumn("block", block(at, (0,) * dims)).join(copies, "block").drop("block")
 
 
 def _renamed(df: DataFrame, suffix: str, *columns: str) -> DataFrame:
@@ -85,8 +99,7 @@ def _counted(thin: DataFrame, points: DataFrame, cells: DataFrame, radius: float
     """``(id)`` of the points of ``thin(id, p, cell)`` that are core."""
     place, box = ("p", "p"), ("low", "high")
     near = cut_lineage(
-        thin.select("id", "p", _around(dims).alias("cell"))
-        .join(cells, "cell")
+        _with_near_cells(thin.withColumnRenamed("cell", "own"), "own", cells, dims)
         .where(_least_distance(place, box, dims) <= radius)
         .withColumn("inside", _most_distance(place, box, dims) <= radius)
         .select("id", "p", "cell", "inside", "n")
@@ -110,13 +123,33 @@ def _counted(thin: DataFrame, points: DataFrame, cells: DataFrame, radius: float
 
 
 def _links(core: DataFrame, cells: DataFrame, radius: float, side: float, dims: int) -> DataFrame:
-    """``(a, b)``: the roots of all pairs of ``cells(cell, root, n, low, high)`` with close points in ``core``."""
+    """``(a, b)``: links between roots that connect all ``cells(cell, root, first, n, low, high)`` with close points.
+
+    ``core`` has the cells' points, and ``first`` is one of them.
+    """
     fields = ("root", "cell", "n", "low", "high")
-    pairs = cells.select("root", "n", "low", "high", "cell", _around(dims, half=True).alias("cell_2")).select(
-        *[F.col(c).alias(f"{c}_1") for c in fields], "cell_2"
-    ).join(_renamed(cells, "_2", *fields), "cell_2")
     one, other = ("low_1", "high_1"), ("low_2", "high_2")
-    links = None
+    others = _renamed(cells, "_2", "root", "cell", "first", "low", "high").withColumnRenamed("cell_2", "cell")
+    sure = (_most_distance(one, other, dims) <= radius) | (_distance("first_1", "first_2", dims) <= radius)
+    beside = cut_lineage(
+        _with_near_cells(_renamed(cells, "_1", "root", "cell", "first", "low", "high"), "cell_1", others, dims)
+        .where(F.col("root_1") < F.col("root_2"))
+        .where(_least_distance(one, other, dims) <= radius)
+        .select("root_1", "root_2", sure.alias("sure"))
+    )
+    joined = connected_components(
+        cells.select(F.col("root").alias("id")),
+        beside.where("sure").select(F.col("root_1").alias("a"), F.col("root_2").alias("b")),
+    )
+    links = joined.where(F.col("id") != F.col("component")).select(F.col("id").alias("a"), F.col("component").alias("b"))
+    # Only cells that are not connected yet are looked at more closely, under the roots of their components.
+    grouped = cut_lineage(cells.select(*fields).join(joined.withColumnRenamed("id", "root"), "root"))
+    first, second = (_renamed(grouped, suffix, *fields, "component") for suffix in ("_1", "_2"))
+    pairs = cut_lineage(
+        beside.where(~F.col("sure")).join(first, "root_1").join(second, "root_2")
+        .where(F.col("component_1") != F.col("component_2"))
+        .drop("root_1", "root_2").withColumnsRenamed({"component_1": "root_1", "component_2": "root_2"})
+    )
     while True:
         close = cut_lineage(
             pairs.where(_least_distance(one, other, dims) <= radius)
@@ -137,7 +170,7 @@ def _links(core: DataFrame, cells: DataFrame, radius: float, side: float, dims:
             .distinct()
         )
         found = cut_lineage(found.unionByName(compared))
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(found)
         many = rest.where(F.col("n_1") * F.col("n_2") > FEW_PAIRS).join(
             found.select(F.col("a").alias("root_1"), F.col("b").alias("root_2")), ["root_1", "root_2"], "left_anti"
         )
@@ -182,7 +215,9 @@ def density_clusters(points: DataFrame, radius: float, least: int, dims: int = 3
     core = cut_lineage(
         placed.where("dense").select("id", "p", "cell").unionByName(thin.join(counted, "id", "left_semi").select("id", "p", "cell"))
     )
-    core_cells = cut_lineage(core.groupBy("cell").agg(F.min("id").alias("root"), *_box(dims)))
+    core_cells = cut_lineage(
+        core.groupBy("cell").agg(F.min("id").alias("root"), F.min_by("p", "id").alias("first"), *_box(dims))
+    )
     links = cut_lineage(_links(core.select("p"), core_cells, radius, side, dims))
     joined = connected_components(core_cells.select(F.col("root").alias("id")), links)
     clusters = cut_lineage(
@@ -193,8 +228,8 @@ def density_clusters(points: DataFrame, radius: float, least: int, dims: int = 3
     others = cut_lineage(thin.join(counted, "id", "left_anti"))
     candidates = _renamed(core, "_2", "id", "p", "cell").withColumnRenamed("cell_2", "cell")
     borders = cut_lineage(
-        others.select("id", "p", _around(dims).alias("cell"))
-        .join(clusters, "cell")
+        _with_near_cells(others.withColumnRenamed("cell", "own"), "own", clusters, dims)
+        .drop("own")
         .where(_least_distance(("p", "p"), ("low", "high"), dims) <= radius)
         .join(candidates, "cell")
         .withColumn("away", _distance("p", "p_2", dims))

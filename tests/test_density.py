@@ -71,3 +71,16 @@ def test_sky_clusters_over_the_whole_table(spark, sf001):
     got = jobs.sky_clusters(spark, sf001)
     assert got.columns == ["point_id", "kind", "cluster"]
     assert sorted(map(tuple, got.collect())) == all_pairs(points, 20.0, 5)
+
+
+def test_near_cells_meet_once_and_few_copies_are_made(spark):
+    rng = random.Random(5)
+    cells = sorted({tuple(rng.randrange(-7, 8) for _ in range(3)) for _ in range(300)} | {(2**60, 0, -(2**60))})
+    table = spark.createDataFrame([(list(c),) for c in cells], "cell array<long>")
+    met = density._with_near_cells(table.withColumnRenamed("cell", "own"), "own", table, 3)
+    found = [(tuple(r["own"]), tuple(r["cell"])) for r in met.collect()]
+    assert len(found) == len(set(found))
+    near = {(a, b) for a in cells for b in cells if max(abs(x - y) for x, y in zip(a, b, strict=True)) <= 2}
+    assert near <= set(found)
+    # Far apart, a cell only meets itself, however many blocks it was copied to.
+    assert [b for a, b in found if a[0] == 2**60] == [(2**60, 0, -(2**60))]
