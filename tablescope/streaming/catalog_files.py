@@ -22,6 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescope.plans.ingest import HEADED_NAMES, classify, flat_rows, quarantined
 from tablescope.sources.delimited import strip_line_end
 
+#: Files of so many bytes together are ingested in one batch.
+BATCH_BYTES = 256 << 20
+
 
 def relative_name(root: str) -> Callable[[Column], Column]:
     """File name as its path below ``root`` (the landing folder)."""
@@ -60,21 +63,22 @@ def start_catalog_ingest(
     landing: str,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     available_now: bool = False,
     file_name: Callable[[Column], Column] | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the ingest of headed catalog files landing (recursively) under ``landing``.
 
     Rows are appended to ``out_dir/rows`` and malformed lines to ``out_dir/quarantine``.
-    With ``available_now`` the queries process what has landed and stop.
+    With ``available_now`` the queries process what has landed and stop.  A batch takes as many
+    waiting files as ``batch_bytes`` hold, one at least, so many small files need few batches.
     """
     naming = file_name or relative_name(landing)
     files = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .load(landing)
         .select("value", F.col("_metadata.file_path").alias("path"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablescope.plans import catalog, ingest
 from tablescope.sources import delimited
+from tablescope.streaming import catalog_files
 
 from conftest import assert_same_rows, duck
 
@@ -158,3 +159,19 @@ def test_master_catalog_holds_every_unambiguous_name_once(spark, sf0001, tmp_pat
     assert sorted(map(str, got)) == sorted(map(str, want))
     malformed = spark.read.parquet(str(tmp_path / "master" / "quarantine"))
     assert malformed.where("reason is null").isEmpty() and not malformed.isEmpty()
+
+
+def test_waiting_files_are_streamed_in_batches_of_bounded_size(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(4):  # stars made up for the test
+        (landing / f"{i}.tsv").write_text("\t".join(ingest.HEADED_NAMES) + f"\nstar {i}" + "\t1" * (len(ingest.HEADED_NAMES) - 1) + "\n")
+    for options, batches in (({}, 1), ({"batch_bytes": 1}, 4)):
+        out = tmp_path / f"out{batches}"
+        for query in catalog_files.start_catalog_ingest(
+            spark, str(landing), str(out), str(out / "progress"), available_now=True, **options
+        ):
+            query.awaitTermination()
+        names = [r["file_name"] for r in spark.read.parquet(str(out / "rows")).collect()]
+        assert sorted(names) == [f"{i}.tsv" for i in range(4)]
+        assert len(glob.glob(str(out / "progress" / "rows" / "commits" / "[0-9]*"))) == batches
