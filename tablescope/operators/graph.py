@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.operators.rows import with_row_index
+from tablescope.session import shuffled
 
 
 def tag_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -36,8 +37,8 @@ def valid_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     declared = vertices.select("vertex_id", "graph_id")
     by_src = declared.select(F.col("vertex_id").alias("src"), "graph_id")
     by_dst = declared.select(F.col("vertex_id").alias("dst"), "graph_id")
-    return edges.join(by_src, ["graph_id", "src"], "left_semi").join(
-        by_dst, ["graph_id", "dst"], "left_semi"
+    return edges.join(shuffled(by_src), ["graph_id", "src"], "left_semi").join(
+        shuffled(by_dst), ["graph_id", "dst"], "left_semi"
     ).select(*edges.columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import components, graph, paths
 from tablescope.plans.tables import load
-from tablescope.session import output_path
+from tablescope.session import output_path, shuffled
 from tablescope.sources import gexf
 
 
@@ -69,7 +69,7 @@ def _components(vertices: DataFrame, valid: DataFrame) -> DataFrame:
         valid.select(F.col("src").alias("a"), F.col("dst").alias("b")),
     )
     return vertices.select("vertex_id", "graph_id").join(
-        labels.withColumnRenamed("id", "vertex_id"), "vertex_id"
+        shuffled(labels.withColumnRenamed("id", "vertex_id")), "vertex_id"
     )
 
 
@@ -124,7 +124,7 @@ def shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
     vertices, usable = _weighted(spark, folder)
     origins = graph.first_vertex(vertices).select(F.col("origin").alias("vertex_id"))
     reached = paths.shortest_paths(origins, usable)
-    return vertices.select("graph_id", "vertex_id").join(reached, "vertex_id", "left").select(
+    return vertices.select("graph_id", "vertex_id").join(shuffled(reached), "vertex_id", "left").select(
         "graph_id", "vertex_id", "distance", F.col("hops").cast("int").alias("hops"), "path"
     )
 
@@ -137,7 +137,7 @@ def minimum_spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
     )
     forest = paths.minimum_spanning_forest(undirected)
     owner = vertices.select(F.col("vertex_id").alias("a"), "graph_id")
-    return forest.join(owner, "a").select("graph_id", "a", "b", "weight")
+    return forest.join(shuffled(owner), "a").select("graph_id", "a", "b", "weight")
 
 
 def greedy_walks(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,3 +242,25 @@ def test_spanning_forest_is_the_same_with_and_without_a_last_task(spark):
     want = rows_of(tuple(r) for r in paths.minimum_spanning_forest(frame, few_edges=0).collect())
     for few in (60, 1000):
         assert rows_of(tuple(r) for r in paths.minimum_spanning_forest(frame, few_edges=few).collect()) == want
+
+
+def _plans_written(monkeypatch, module):
+    """The plans of all tables that an operator writes on its way."""
+    plans = []
+    for name in ("cut_lineage", "cut_lineage_counting"):
+        def write(df, *more, _write=getattr(module, name)):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return _write(df, *more)
+
+        monkeypatch.setattr(module, name, write)
+    return plans
+
+
+def test_components_never_pass_through_the_driver(spark, monkeypatch):
+    plans = _plans_written(monkeypatch, components)
+    vertices = spark.range(30)
+    pairs = vertices.where("id % 10 > 0").select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
+    for few in (0, 100):
+        got = components.connected_components(vertices, pairs, few_edges=few).collect()
+        assert sorted(map(tuple, got)) == [(i, i - i % 10) for i in range(30)]
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
