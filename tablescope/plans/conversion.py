@@ -8,14 +8,17 @@ never depends on which other files are converted with it.  All files go through
 3. One aggregation over all fields of all files finds the narrowest type that fits every value
    of a column.  It merges partial results, so a file may have any number of lines.
 4. Files with the same names and types are written by the same job, each into its own folder.
+   Several such jobs run at a time, because most are too small to keep a cluster busy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tablescope.plans.ingest import is_skipped, split_by_kind
 from tablescope.session import cut_lineage
@@ -26,6 +29,8 @@ from tablescope.streaming.catalog_files import relative_name
 TYPES = ["INT", "BIGINT", "DOUBLE", "STRING"]
 #: Tables lie in folders ``FOLDER=...``, so none of their columns can have that name.
 FOLDER = "source_file"
+#: Jobs that write tables at the same time.
+JOBS_AT_ONCE = 16
 
 
 def type_rank(value: Column) -> Column:
@@ -142,7 +147,8 @@ def _write_tables(spark: SparkSession, rows: DataFrame, columns: DataFrame, targ
         .withColumn("kind", F.xxhash64("layout"))
     )
     stored = cut_lineage(rows.join(files.select("file_name", "kind"), "file_name"), "kind")
-    for kind in files.groupBy("kind").agg(F.first("layout").alias("layout")).collect():
+
+    def write(kind: Row) -> None:
         names = column_names([c["name"] for c in kind["layout"]])
         fields = []
         for i, (name, column) in enumerate(zip(names, kind["layout"], strict=True)):
@@ -154,5 +160,13 @@ def _write_tables(spark: SparkSession, rows: DataFrame, columns: DataFrame, targ
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER)
             .parquet(f"{target}/tables")
         )
-        for empty in files.where((F.col("kind") == kind["kind"]) & (F.col("rows") == 0)).select("path").toLocalIterator():
-            own.where("false").select(*fields).write.mode("overwrite").parquet(empty["path"])
+        if kind["empty"]:
+            for file in files.where((F.col("kind") == kind["kind"]) & (F.col("rows") == 0)).select("path").toLocalIterator():
+                own.where("false").select(*fields).write.mode("overwrite").parquet(file["path"])
+
+    kinds = files.groupBy("kind").agg(F.first("layout").alias("layout"), F.count_if(F.col("rows") == 0).alias("empty"))
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        # Every job gets its own copy of this thread's job group and scheduler pool.
+        writes = [pool.submit(inheritable_thread_target(write), kind) for kind in kinds.collect()]
+        for done in writes:
+            done.result()

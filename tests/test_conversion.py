@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 
 from tablescope.plans import conversion
@@ -71,3 +73,20 @@ def test_splits_of_a_file_do_not_change_its_table(spark, tmp_path):
         assert table.where("id = 'late'").count() == 1
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_tables_of_different_kinds_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    for name, value in (("a.csv", "1"), ("b.csv", "x")):  # made up for the test
+        (tmp_path / "in" / name).write_text(f"n\n{value}\n")
+    both, folder, calls = Barrier(2), conversion.table_folder, []
+
+    def met(file_name):
+        calls.append(file_name)
+        if len(calls) > 1:  # the first call only describes the columns
+            both.wait(30)
+        return folder(file_name)
+
+    monkeypatch.setattr(conversion, "table_folder", met)
+    found = conversion.convert_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert {r["file_name"]: spark.read.parquet(r["path"]).first()["n"] for r in found} == {"a.csv": 1, "b.csv": "x"}
