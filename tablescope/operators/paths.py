@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.operators.components import FEW_EDGES, root_components, smallest_reachable
-from tablescope.session import cut_lineage, cut_lineage_counting
+from tablescope.session import cut_lineage, cut_lineage_counting, shuffled
+
+#: The ids of up to so many vertices are sent to every task, to pick their edges without a shuffle.
+FEW_VERTICES = 100_000
 
 
 def shortest_paths(
@@ -33,7 +36,7 @@ def shortest_paths(
         origins.select("vertex_id", start.alias("s"), F.lit(True).alias("changed")),
         F.lit(True),
     )
-    links = edges.select("src", "dst", F.col("weight").cast("double").alias("w"))
+    links = cut_lineage(edges.select("src", "dst", F.col("weight").cast("double").alias("w")))
     for _ in range(max_rounds):
         frontier = best.where(F.col("changed"))
         if changed == 0:
@@ -43,8 +46,11 @@ def shortest_paths(
                 F.col("s.h").alias("hops"),
                 F.col("s.p").alias("path"),
             )
+        leaving = links
+        if changed <= FEW_VERTICES:
+            leaving = links.join(F.broadcast(frontier.select(F.col("vertex_id").alias("src"))), "src", "left_semi")
         offers = (
-            frontier.join(links, frontier["vertex_id"] == links["src"])
+            leaving.join(shuffled(frontier.withColumnRenamed("vertex_id", "src")), "src")
             .select(
                 F.col("dst").alias("vertex_id"),
                 F.struct(
@@ -238,7 +244,7 @@ def minimum_spanning_forest(
         picks = cut_lineage(picks)
         kept.append(picks.select("e").distinct())
         back = picks.select(F.col("c").alias("o"), F.col("o").alias("oo"))
-        parent = picks.join(back, "o", "left").select(
+        parent = picks.join(shuffled(back), "o", "left").select(
             "c",
             F.when((F.col("oo") == F.col("c")) & (F.col("c") < F.col("o")), F.col("c"))
             .otherwise(F.col("o"))
@@ -247,7 +253,7 @@ def minimum_spanning_forest(
         roots = root_components(parent)
         ra = roots.select(F.col("c").alias("ca"), F.col("p").alias("ra"))
         rb = roots.select(F.col("c").alias("cb"), F.col("p").alias("rb"))
-        moved = live.join(ra, "ca", "left").join(rb, "cb", "left").select(
+        moved = live.join(shuffled(ra), "ca", "left").join(shuffled(rb), "cb", "left").select(
             F.coalesce("ra", "ca").alias("x"), F.coalesce("rb", "cb").alias("y"), "e"
         )
         live, remaining = cut_lineage_counting(

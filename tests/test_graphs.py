@@ -264,3 +264,16 @@ def test_components_never_pass_through_the_driver(spark, monkeypatch):
         got = components.connected_components(vertices, pairs, few_edges=few).collect()
         assert sorted(map(tuple, got)) == [(i, i - i % 10) for i in range(30)]
     assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
+def test_shortest_paths_broadcast_only_few_vertices(spark, monkeypatch):
+    monkeypatch.setattr(paths, "FEW_VERTICES", 2)
+    plans = _plans_written(monkeypatch, paths)
+    rows = [(0, i, 1.0) for i in range(1, 5)] + [(i, 9, float(i)) for i in range(1, 5)]
+    edges = spark.createDataFrame(rows, "src BIGINT, dst BIGINT, weight DOUBLE")
+    got = paths.shortest_paths(spark.createDataFrame([(0,)], "vertex_id BIGINT"), edges)
+    assert {r["vertex_id"]: (r["distance"], r["path"]) for r in got.collect()} == {
+        0: (0.0, []), **{i: (1.0, [0]) for i in range(1, 5)}, 9: (2.0, [0, 1])
+    }
+    # The origin and the last vertex are few, the four in between are not.
+    assert ["Broadcast" in p for p in plans if "Join" in p] == [True, False, True]
