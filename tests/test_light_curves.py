@@ -73,6 +73,38 @@ def test_gap_fill_across_buckets(spark):
         assert got[5] == (None, True) and got[7] == (None, True)  # leading gap; x0 == x1
 
 
+def test_gap_fill_shuffles_the_observations_to_their_buckets_once(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = lc.light_curve_gap_fill(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # By observation, by bucket, by series, and back to the buckets.
+    assert plan.count("- Exchange hashpartitioning") == 4
+    assert plan.count("ReusedExchange") == 1
+
+
+def test_gap_fill_with_null_keys_uses_values_of_the_same_bucket(spark):
+    rows = [(None, "g", 0.1, 1, 1.0), (None, "g", 0.2, 2, None), (None, "g", 0.3, 3, 3.0),
+            (None, "g", 1.5, 4, None), (None, "g", 2.5, 5, 9.0), ("s", "g", 0.0, 6, 1.0),
+            ("s", "g", 1.0, 7, None), ("s", "g", 2.0, 8, 3.0), ("s", None, 1.0, 9, None)]
+    df = spark.createDataFrame(rows, "k string, b string, x double, id int, y double")
+    out = series.fill_gaps_linear(df, ["k", "b"], "x", "y", "id", F.col("y").isNull())
+    assert out.columns == ["k", "b", "x", "id", "y", "filled"]
+    got = {r.id: (r.k, r.b, r.y and round(r.y, 9)) for r in out.collect()}
+    assert len(got) == len(rows)
+    assert got[2] == (None, "g", 2.0) and got[4] == (None, "g", None)
+    assert got[7] == ("s", "g", 2.0) and got[9] == ("s", None, None)
+
+
+def test_observations_delivered_again_count_once(spark):
+    rows = [(1, None, 5.0), (1, None, 5.0), (2, "s", None), (2, "s", None), (3, "s", 1.0)]
+    df = spark.createDataFrame(rows, "obs_id int, star_name string, flux double").select("star_name", "obs_id", "flux")
+    got = lc.distinct_observations(df)
+    assert got.columns == df.columns
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == [(None, 1, 5.0), ("s", 2, None), ("s", 3, 1.0)]
+
+
 def test_plot_export_numbering_and_files(spark, sf001, tmp_path):
     out = str(tmp_path / "curves")
     got = lc.light_curve_plot_export(spark, sf001, out_dir=out)
