clustering_coefficient: all steps share the shuffle that finds linked pairs

Symptom: clustering_coefficient shuffles many times what it reads.
Evidence: On 406,060 edges (5 MB), shuffles write 83 MB and read 111 MB, and 1,417,794 rows are read. The valid edges are found and made distinct three times, because joins on either end of a pair filter nulls in different places before that shuffle.
Fix: The linked pairs state that both ends are present, which always holds. The plans of all uses are now the same, and Spark runs them once.
Effect: at 1 GB of input CPU 364 -> 344 s, shuffle 0.95 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 916 -> 899 s, shuffle 5.67 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.28 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 287 -> 326 s, shuffle 0.72 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.05 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -64,7 +64,11 @@ def usable_weighted(edges: DataFrame) -> DataFrame:
 
 
 def simple_undirected(edges: DataFrame) -> DataFrame:
-    """The simple undirected graph: one ``(graph_id, a, b)`` row per linked pair, a < b."""
+    """The simple undirected graph: one ``(graph_id, a, b)`` row per linked pair, a < b.
+
+    Different ids are never null, but joins on ``a`` or ``b`` would each filter nulls before the
+    shuffle of the pairs; stated here, all uses of the pairs share that shuffle.
+    """
     return (
         edges.where(F.col("src") != F.col("dst"))
         .select(
@@ -72,6 +76,7 @@ def simple_undirected(edges: DataFrame) -> DataFrame:
             F.least("src", "dst").alias("a"),
             F.greatest("src", "dst").alias("b"),
         )
+        .where("a IS NOT NULL AND b IS NOT NULL")
         .distinct()
     )
 

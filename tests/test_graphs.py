@@ -46,6 +46,33 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same_rows(getattr(graphs, job)(spark, sf001), duck(sf001).sql(sql).fetchall())
 
 
+@pytest.fixture
+def shuffle_joins(spark):
+    """Plans are final before they run, and no table is small enough to be broadcast."""
+    confs = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in confs.items():
+        spark.conf.set(name, value)
+    yield
+    for name in confs:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("job", ["triangle_counts", "clustering_coefficient"])
+def test_linked_pairs_are_found_once(spark, sf0001, shuffle_joins, job):
+    plan = getattr(graphs, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<graph_id:bigint,src:bigint,dst:bigint>") == 1
+
+
+def test_clustering_with_odd_edges(spark, tmp_path):
+    vertices = [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 3), (7, 3), (8, None)]
+    edges = [(1, 1, 2), (1, 2, 1), (1, 1, 2), (1, 2, 3), (1, 3, 1), (1, 3, 4), (1, 4, 4), (1, 4, None), (1, None, 1),
+             (1, None, None), (1, 4, 5), (3, 6, 7), (3, 6, 9), (None, 1, 4), (None, 8, 8)]
+    spark.createDataFrame(vertices, "vertex_id long, graph_id long").write.parquet(f"{tmp_path}/graph_vertices.parquet")
+    spark.createDataFrame(edges, "graph_id long, src long, dst long").write.parquet(f"{tmp_path}/graph_edges.parquet")
+    got = {r.graph_id: tuple(r)[1:] for r in graphs.clustering_coefficient(spark, str(tmp_path)).collect()}
+    assert got == {1: (1, 5, 0.6), 2: (0, 0, 0.0), 3: (0, 0, 0.0), None: (0, 0, 0.0)}
+
+
 def test_build_graph_quarantines_undeclared_ends(spark, sf001, tmp_path, valid_edges):
     out = str(tmp_path / "graph")
     got = graphs.build_graph(spark, sf001, out_dir=out)
